@@ -85,3 +85,124 @@ def curated_tables(z: LandingZone) -> dict[str, DataFrame]:
     """All three curated tables, sharing one gate plan."""
     g = gated(z)
     return {s.name: curated(z, s, g) for s in (PRODUCTS, ORDERS, ORDER_ITEMS)}
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, used by the tests.  The intake
+# tables are views named after the tables.  These fragments are WITH-clause
+# bodies; the jobs' modules compose them into full statements.
+# ---------------------------------------------------------------------------
+
+def _sql_list(names) -> str:
+    return "[" + ", ".join(f"'{n}'" for n in names) + "]"
+
+
+GATE_SQL = f"""
+sheet_summary AS (
+  SELECT file_id,
+         any_value(header_cells) FILTER (WHERE sheet_index = 0) AS first_header,
+         count(*) AS sheets
+  FROM file_sheets GROUP BY file_id
+),
+required AS (
+  SELECT * FROM (VALUES
+    ('products', {_sql_list(PRODUCTS.columns)}),
+    ('orders', {_sql_list(ORDERS.columns)}),
+    ('order_items', {_sql_list(ORDER_ITEMS.columns)})
+  ) AS t(dataset, required_names)
+),
+routed AS (
+  SELECT l.*,
+    CASE WHEN strpos(l.object_key, '/products/') > 0 THEN 'products'
+         WHEN strpos(l.object_key, '/orders/') > 0 THEN 'orders'
+         WHEN strpos(l.object_key, '/order-items/') > 0 THEN 'order_items' END AS dataset,
+    CASE WHEN suffix(l.object_key, '.csv') THEN 'csv'
+         WHEN suffix(l.object_key, '.xlsx') THEN 'xlsx' END AS format,
+    s.sheets IS NOT NULL AS readable,
+    CASE WHEN s.sheets IS NOT NULL THEN list_transform(s.first_header, lambda x: lower(x)) END AS columns
+  FROM landed_files l LEFT JOIN sheet_summary s USING (file_id)
+),
+checked AS (
+  SELECT r.*,
+    list_filter(q.required_names, lambda n: NOT coalesce(list_contains(r.columns, n), false)) AS missing
+  FROM routed r LEFT JOIN required q USING (dataset)
+),
+gate AS (
+  SELECT *,
+    CASE WHEN dataset IS NULL THEN 'unrecognized_dataset'
+         WHEN format IS NULL THEN 'unsupported_format'
+         WHEN NOT readable THEN 'processing_error'
+         WHEN len(missing) > 0 THEN 'invalid_schema'
+         ELSE 'valid' END AS verdict
+  FROM checked
+)"""
+
+
+def sql_typed(column: str, type_name: str) -> str:
+    """DuckDB expression typing ``column`` like :func:`dockyard.functions.parse_typed`."""
+    if type_name == "string":
+        return column
+    if type_name == "int":
+        return f"TRY_CAST({column} AS INTEGER)"
+    if type_name == "double":
+        return f"TRY_CAST({column} AS DOUBLE)"
+    if type_name == "double_nan_null":
+        return f"CASE WHEN isnan(TRY_CAST({column} AS DOUBLE)) THEN NULL ELSE TRY_CAST({column} AS DOUBLE) END"
+    if type_name == "timestamp":
+        return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                f"THEN try_strptime(replace({column}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END")
+    if type_name == "date":
+        return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN CAST(try_strptime({column}, '%Y-%m-%d') AS DATE) END")
+    raise ValueError(type_name)
+
+
+def sql_key_rejected(spec: DatasetSpec, key: str) -> str:
+    return f"({key} IS NULL OR {key} = '')" if spec.reject_empty else f"({key} IS NULL)"
+
+
+def bound_sql(spec: DatasetSpec, formats=None, as_of: str | None = None, name: str | None = None) -> str:
+    """WITH-clause body ``bound_<name>``: rows of accepted files, CSV '' as null."""
+    name = name or spec.name
+    cond = f"g.verdict = 'valid' AND g.dataset = '{spec.name}'"
+    if formats:
+        cond += " AND g.format IN (" + ", ".join(f"'{f}'" for f in formats) + ")"
+    if as_of:
+        cond += f" AND g.landed_at <= TIMESTAMPTZ '{as_of}+00'"
+    cols = ",\n    ".join(
+        f"CASE WHEN g.format = 'csv' THEN nullif(r.{c}, '') ELSE r.{c} END AS {c}" for c in spec.columns
+    )
+    return f"""
+bound_{name} AS (
+  SELECT r.file_id, g.landed_at, r.sheet_index, r.row_no,
+    {cols}
+  FROM {spec.rows_table} r JOIN gate g ON r.file_id = g.file_id AND {cond}
+)"""
+
+
+def curated_sql(spec: DatasetSpec, formats=None, as_of: str | None = None, name: str | None = None) -> str:
+    """WITH-clause bodies ending in ``curated_<name>``: last valid row per key, typed."""
+    name = name or spec.name
+    typed_cols = ",\n    ".join(f"{sql_typed(c, spec.stored_types[c])} AS {c}" for c in spec.columns)
+    return bound_sql(spec, formats, as_of, name) + f""",
+latest_{name} AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {spec.key}
+      ORDER BY landed_at DESC, file_id DESC, sheet_index DESC, row_no DESC) AS rn
+    FROM bound_{name} WHERE NOT {sql_key_rejected(spec, spec.key)}
+  ) WHERE rn = 1
+),
+curated_{name} AS (
+  SELECT {typed_cols}, file_id AS source_file_id, landed_at AS source_landed_at
+  FROM latest_{name}
+)"""
+
+
+def with_sql(*bodies: str, select: str) -> str:
+    """A full statement from WITH-clause bodies and a final SELECT."""
+    return "WITH " + ",".join(bodies) + "\n" + select
+
+
+CURATED_PRODUCTS_SQL = curated_sql(PRODUCTS, formats=("csv",))
+CURATED_ORDERS_SQL = curated_sql(ORDERS)
+CURATED_ORDER_ITEMS_SQL = curated_sql(ORDER_ITEMS)

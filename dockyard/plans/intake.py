@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockyard.functions.keys import file_format, route_dataset
 from dockyard.operators import events as event_ops
 from dockyard.operators import gate as gate_ops
-from dockyard.plans.curate import gated, zone
+from dockyard.plans.curate import GATE_SQL, gated, with_sql, zone
 
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +79,51 @@ def ragged_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Later workbook sheets lacking a required column (the gate sees only the first)."""
     z = zone(spark, folder)
     return gate_ops.ragged_sheets(gated(z), z.file_sheets())
+
+
+# Reference SQL (DuckDB) for the tests.
+
+GATE_FILES_SQL = with_sql(GATE_SQL, select="""
+SELECT file_id, object_key, dataset, format, verdict,
+  CASE WHEN verdict = 'invalid_schema' THEN missing ELSE []::VARCHAR[] END AS missing_columns,
+  CASE WHEN verdict IN ('invalid_schema', 'processing_error')
+         THEN 'rejected/' || verdict || '/' || string_split(object_key, '/')[-1]
+       WHEN verdict = 'valid' THEN 'archived/' || object_key END AS destination
+FROM gate""")
+
+PROBE_HEADERS_SQL = with_sql(GATE_SQL, select="SELECT file_id, columns, NOT readable AS error FROM gate")
+
+CHECK_HEADERS_SQL = with_sql(GATE_SQL, select="""
+SELECT file_id, dataset, missing AS missing_columns, len(missing) = 0 AS passes
+FROM gate WHERE dataset IS NOT NULL AND readable""")
+
+DETECT_FORMAT_SQL = with_sql(GATE_SQL, select="SELECT file_id, object_key, format, format IS NOT NULL AS supported FROM gate")
+
+DEDUP_ARRIVALS_SQL = """
+SELECT event_id, min(received_at) AS first_received_at,
+       arg_min(payload, (received_at, payload)) AS payload, count(*) AS deliveries
+FROM arrival_events GROUP BY event_id"""
+
+REUPLOAD_DETECTION_SQL = """
+SELECT bucket, object_key, count(*) AS versions, count(DISTINCT etag) AS distinct_contents,
+       count(DISTINCT etag) = 1 AS identical,
+       arg_min(file_id, (landed_at, file_id)) AS first_file_id,
+       arg_max(file_id, (landed_at, file_id)) AS last_file_id
+FROM landed_files GROUP BY bucket, object_key HAVING count(*) >= 2"""
+
+HEADER_DRIFT_SQL = with_sql(GATE_SQL, select="""
+SELECT g.dataset, s.header_cells, count(DISTINCT s.file_id) AS files, count(*) AS sheets,
+       min(g.landed_at) AS first_seen, max(g.landed_at) AS last_seen,
+       bool_and(len(list_filter(q.required_names, lambda n: NOT coalesce(
+         list_contains(list_transform(s.header_cells, lambda x: lower(x)), n), false))) = 0) AS conforms
+FROM file_sheets s JOIN gate g USING (file_id) JOIN required q ON q.dataset = g.dataset
+GROUP BY g.dataset, s.header_cells""")
+
+RAGGED_SHEETS_SQL = with_sql(GATE_SQL, select="""
+SELECT * FROM (
+  SELECT s.file_id, s.sheet_index, s.sheet_name,
+    list_filter(q.required_names, lambda n: NOT coalesce(
+      list_contains(list_transform(s.header_cells, lambda x: lower(x)), n), false)) AS missing_columns
+  FROM file_sheets s JOIN gate g USING (file_id) JOIN required q ON q.dataset = g.dataset
+  WHERE s.sheet_index > 0 AND g.verdict = 'valid'
+) WHERE len(missing_columns) > 0""")

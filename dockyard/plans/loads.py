@@ -13,7 +13,20 @@ from pyspark.sql import functions as F
 
 from dockyard.operators import rows as row_ops
 from dockyard.operators.upsert import upsert
-from dockyard.plans.curate import gated, listing_plan, zone
+from dockyard.plans.curate import (
+    CURATED_ORDERS_SQL,
+    CURATED_PRODUCTS_SQL,
+    CURATED_ORDER_ITEMS_SQL,
+    GATE_SQL,
+    bound_sql,
+    curated_sql,
+    gated,
+    listing_plan,
+    sql_key_rejected,
+    sql_typed,
+    with_sql,
+    zone,
+)
 from dockyard.specs import ALL_SPECS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 # Default moment of the point-in-time orders view.
@@ -152,3 +165,89 @@ def upsert_two_batches(spark: SparkSession, folder: str) -> DataFrame:
     batch1 = t.filter(last_digit < 7)
     batch2 = t.filter(last_digit >= 5).withColumn("total_amount", F.col("total_amount") + F.lit(1.0))
     return upsert(batch1, batch2, "order_id")
+
+
+# Reference SQL (DuckDB) for the tests.
+
+def _table_sql(curated_cte: str, spec, name: str | None = None) -> str:
+    name = name or spec.name
+    return with_sql(GATE_SQL, curated_cte, select=f"SELECT {', '.join(spec.columns)} FROM curated_{name}")
+
+
+LOAD_PRODUCTS_SQL = _table_sql(CURATED_PRODUCTS_SQL, PRODUCTS)
+LOAD_ORDERS_SQL = _table_sql(CURATED_ORDERS_SQL, ORDERS)
+LOAD_ORDER_ITEMS_SQL = _table_sql(CURATED_ORDER_ITEMS_SQL, ORDER_ITEMS)
+LOAD_PRODUCTS_ANY_FORMAT_SQL = _table_sql(curated_sql(PRODUCTS, name="products_any"), PRODUCTS, "products_any")
+LOAD_ORDERS_STRICT_SQL = _table_sql(
+    curated_sql(ORDERS.with_policy(dedup_first=False, reject_empty=True), name="orders_strict"),
+    ORDERS, "orders_strict",
+)
+ORDERS_AS_OF_SQL = _table_sql(curated_sql(ORDERS, as_of=DEFAULT_AS_OF, name="orders_as_of"), ORDERS, "orders_as_of")
+
+KEY_SPLIT_SQL = with_sql(
+    GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
+    select="\nUNION ALL\n".join(
+        f"SELECT '{s.name}' AS dataset, file_id, sheet_index, row_no, {s.key} AS record_key, "
+        f"{sql_key_rejected(s, s.key)} AS rejected FROM bound_{s.name}"
+        for s in ALL_SPECS
+    ),
+)
+
+DEDUP_SURVIVORS_SQL = with_sql(
+    GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
+    select="\nUNION ALL\n".join(
+        f"""SELECT '{s.name}' AS dataset, file_id, {s.key} AS record_key,
+       arg_max(sheet_index, (sheet_index, row_no)) AS sheet_index,
+       arg_max(row_no, (sheet_index, row_no)) AS row_no, count(*) AS copies
+FROM bound_{s.name} {'WHERE NOT ' + sql_key_rejected(s, s.key) if not s.dedup_first else ''}
+GROUP BY file_id, {s.key}"""
+        for s in ALL_SPECS
+    ),
+)
+
+
+def _typed_rows_sql(spec) -> str:
+    cols = ", ".join(f"{sql_typed(c, spec.stored_types[c])} AS {c}" for c in spec.columns)
+    return with_sql(GATE_SQL, bound_sql(spec), select=f"SELECT file_id, sheet_index, row_no, {cols} FROM bound_{spec.name}")
+
+
+TYPED_ORDER_ROWS_SQL = _typed_rows_sql(ORDERS)
+TYPED_ORDER_ITEM_ROWS_SQL = _typed_rows_sql(ORDER_ITEMS)
+
+UPSERT_TWO_BATCHES_SQL = with_sql(GATE_SQL, CURATED_ORDERS_SQL, select="""
+SELECT order_num, order_id, user_id, order_timestamp,
+       CASE WHEN CAST(right(order_id, 1) AS INTEGER) >= 5 THEN total_amount + 1 ELSE total_amount END AS total_amount,
+       date
+FROM curated_orders WHERE regexp_full_match(order_id, '[0-9]+')""")
+
+
+def _counts_sql(spec) -> str:
+    rej = sql_key_rejected(spec, "record_key")
+    rejected = f"count(*) FILTER (WHERE {rej})" if spec.dedup_first else f"coalesce(sum(copies) FILTER (WHERE {rej}), 0)"
+    return f"""
+SELECT u.file_id, '{spec.name}' AS dataset,
+  coalesce(c.rows_read, 0) AS rows_read, coalesce(c.rows_rejected, 0) AS rows_rejected,
+  coalesce(c.rows_read, 0) - coalesce(c.rows_rejected, 0) - coalesce(c.rows_loaded, 0) AS duplicates_dropped,
+  coalesce(c.rows_loaded, 0) AS rows_loaded,
+  coalesce(i.keys_inserted, 0) AS keys_inserted,
+  coalesce(c.rows_loaded, 0) - coalesce(i.keys_inserted, 0) AS keys_updated
+FROM (SELECT file_id FROM gate WHERE verdict = 'valid' AND dataset = '{spec.name}') u
+LEFT JOIN (
+  SELECT file_id, sum(copies) AS rows_read, {rejected} AS rows_rejected,
+         count(*) FILTER (WHERE NOT {rej}) AS rows_loaded
+  FROM (SELECT file_id, {spec.key} AS record_key, count(*) AS copies FROM bound_{spec.name} GROUP BY ALL)
+  GROUP BY file_id
+) c USING (file_id)
+LEFT JOIN (
+  SELECT file_id, count(*) AS keys_inserted FROM (
+    SELECT file_id, row_number() OVER (PARTITION BY record_key ORDER BY landed_at, file_id) AS k
+    FROM (SELECT DISTINCT file_id, landed_at, {spec.key} AS record_key FROM bound_{spec.name}
+          WHERE NOT {sql_key_rejected(spec, spec.key)})
+  ) WHERE k = 1 GROUP BY file_id
+) i USING (file_id)"""
+
+
+LOAD_COUNTS_PER_FILE_SQL = with_sql(
+    GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
+    select="\nUNION ALL\n".join(_counts_sql(s) for s in ALL_SPECS),
+)

@@ -40,26 +40,35 @@ def folder() -> str:
     return scale_folder("sf0.01")
 
 
-def normalize(v):
+def normalize(v, digits: int = 12):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
+        return float(f"{float(v):.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(normalize(x) for x in v)
+        return tuple(normalize(x, digits) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(normalize(x) for x in v)
+        return tuple(normalize(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, normalize(x)) for k, x in v.items()))
+        return tuple(sorted((k, normalize(x, digits)) for k, x in v.items()))
     return v
 
 
+def close(a, b) -> bool:
+    """Values equal, floats up to a relative 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def duck_rows(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -85,8 +94,12 @@ def assert_same_rows(spark_df, folder: str, sql: str, columns_json=()):
             row[i] = json.dumps(json.loads(row[i]), sort_keys=True) if row[i] is not None else None
         return normalize(tuple(row))
 
-    left = Counter(canon(r) for r in s_rows)
-    right = Counter(canon(r) for r in d_rows)
-    only_spark = list((left - right).elements())[:5]
-    only_sql = list((right - left).elements())[:5]
-    assert left == right, f"{len(s_rows)} vs {len(d_rows)} rows; only in job: {only_spark}; only in SQL: {only_sql}"
+    left = sorted((canon(r) for r in s_rows), key=lambda r: repr(normalize(r, 6)) + repr(r))
+    right = sorted((canon(r) for r in d_rows), key=lambda r: repr(normalize(r, 6)) + repr(r))
+    assert len(left) == len(right), f"{len(left)} rows from the job, {len(right)} from SQL"
+    bad = [(a, b) for a, b in zip(left, right) if not close(a, b)]
+    if bad:
+        lc, rc = Counter(normalize(r, 8) for r in left), Counter(normalize(r, 8) for r in right)
+        only_job = list((lc - rc).elements())[:5]
+        only_sql = list((rc - lc).elements())[:5]
+        raise AssertionError(f"{len(bad)} rows differ; only in job: {only_job}; only in SQL: {only_sql}")

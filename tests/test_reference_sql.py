@@ -38,3 +38,39 @@ def test_job_matches_reference_sql(spark, name, job, sql, scale):
 
     folder = scale_folder(scale)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+MORE_CASES = [
+    ("daily_order_totals", analytics.daily_order_totals, analytics.DAILY_ORDER_TOTALS_SQL),
+    ("lines_by_department", analytics.lines_by_department, analytics.LINES_BY_DEPARTMENT_SQL),
+    ("reorder_rate_by_product", analytics.reorder_rate_by_product, analytics.REORDER_RATE_BY_PRODUCT_SQL),
+    ("top_products", analytics.top_products, analytics.TOP_PRODUCTS_SQL),
+    ("basket_size_distribution", analytics.basket_size_distribution, analytics.BASKET_SIZE_DISTRIBUTION_SQL),
+    ("reorder_interval_histogram", analytics.reorder_interval_histogram, analytics.REORDER_INTERVAL_HISTOGRAM_SQL),
+    ("orders_by_hour_and_weekday", analytics.orders_by_hour_and_weekday, analytics.ORDERS_BY_HOUR_AND_WEEKDAY_SQL),
+    ("heavy_customers", analytics.heavy_customers, analytics.HEAVY_CUSTOMERS_SQL),
+    ("product_pairs", analytics.product_pairs, analytics.PRODUCT_PAIRS_SQL),
+    ("new_vs_returning_daily", analytics.new_vs_returning_daily, analytics.NEW_VS_RETURNING_DAILY_SQL),
+    ("cast_failures", audits.cast_failures, audits.CAST_FAILURES_SQL),
+    ("late_rows", audits.late_rows, audits.LATE_ROWS_SQL),
+    ("date_timestamp_mismatch", audits.date_timestamp_mismatch, audits.DATE_TIMESTAMP_MISMATCH_SQL),
+    ("key_version_history", audits.key_version_history, audits.KEY_VERSION_HISTORY_SQL),
+    ("orphan_items", audits.orphan_items, audits.ORPHAN_ITEMS_SQL),
+    ("orders_without_items", audits.orders_without_items, audits.ORDERS_WITHOUT_ITEMS_SQL),
+    ("unknown_products", audits.unknown_products, audits.UNKNOWN_PRODUCTS_SQL),
+    ("padded_keys", audits.padded_keys, audits.PADDED_KEYS_SQL),
+    ("repeated_rows", audits.repeated_rows, audits.REPEATED_ROWS_SQL),
+    ("null_profile", audits.null_profile, audits.NULL_PROFILE_SQL),
+    ("parse_timestamp_texts", audits.parse_timestamp_texts, audits.PARSE_TIMESTAMP_TEXTS_SQL),
+    ("parse_date_texts", audits.parse_date_texts, audits.PARSE_DATE_TEXTS_SQL),
+    ("parse_day_gap_texts", audits.parse_day_gap_texts, audits.PARSE_DAY_GAP_TEXTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_matches_reference_sql(spark, name, job, sql, scale):
+    from tests.conftest import scale_folder
+
+    folder = scale_folder(scale)
+    assert_same_rows(job(spark, folder), folder, sql)

@@ -51,3 +51,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_FLAG = "spark.dockyard.packageShipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``'s executors.
+
+    Jobs that run Python on executors (file moves, the streaming first-delivery
+    state) call this; it zips the package once per session and adds it with
+    ``addPyFile``, so executors need no separate installation.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="dockyard-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "dockyard"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="dockyard")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")

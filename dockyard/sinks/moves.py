@@ -58,6 +58,9 @@ def move_objects(plan: DataFrame, objects_root: str) -> DataFrame:
     the plan's order within a task; give moves of one key to one task in
     version order when several versions share a key.
     """
+    from dockyard.session import ship_package
+
+    ship_package(plan.sparkSession)
     schema = StructType(plan.schema.fields + [
         StructField("moved", BooleanType(), True), StructField("move_error", StringType(), True),
     ])

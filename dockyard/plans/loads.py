@@ -221,7 +221,8 @@ SELECT order_num, order_id, user_id, order_timestamp,
 FROM curated_orders WHERE regexp_full_match(order_id, '[0-9]+')""")
 
 
-def _counts_sql(spec) -> str:
+def counts_sql(spec) -> str:
+    """Per-file load counts of one dataset (a SELECT over gate and bound_<dataset>)."""
     rej = sql_key_rejected(spec, "record_key")
     rejected = f"count(*) FILTER (WHERE {rej})" if spec.dedup_first else f"coalesce(sum(copies) FILTER (WHERE {rej}), 0)"
     return f"""
@@ -249,5 +250,5 @@ LEFT JOIN (
 
 LOAD_COUNTS_PER_FILE_SQL = with_sql(
     GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
-    select="\nUNION ALL\n".join(_counts_sql(s) for s in ALL_SPECS),
+    select="\nUNION ALL\n".join(counts_sql(s) for s in ALL_SPECS),
 )

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.operators import rows as row_ops
-from dockyard.plans.curate import LoadPlan
+from dockyard.plans.curate import (
+    CURATED_ORDER_ITEMS_SQL,
+    CURATED_ORDERS_SQL,
+    CURATED_PRODUCTS_SQL,
+    GATE_SQL,
+    LoadPlan,
+    with_sql,
+)
 from dockyard.sinks.tables import TableStore
 from dockyard.sources.landing import LandingZone
 from dockyard.specs import DatasetSpec
@@ -170,3 +177,15 @@ def catalog_partitions(spark, folder: str) -> DataFrame:
         for s in (ORDERS, ORDER_ITEMS)
     ]
     return frames[0].unionByName(frames[1])
+
+
+# Reference SQL (DuckDB) for the tests.
+
+POST_LOAD_COUNTS_SQL = with_sql(GATE_SQL, CURATED_PRODUCTS_SQL, CURATED_ORDERS_SQL, CURATED_ORDER_ITEMS_SQL, select="""
+SELECT 'products' AS table_name, count(*) AS record_count FROM curated_products
+UNION ALL SELECT 'orders', count(*) FROM curated_orders
+UNION ALL SELECT 'order_items', count(*) FROM curated_order_items""")
+
+CATALOG_PARTITIONS_SQL = with_sql(GATE_SQL, CURATED_ORDERS_SQL, CURATED_ORDER_ITEMS_SQL, select="""
+SELECT 'orders' AS table_name, date, count(*) AS record_count FROM curated_orders GROUP BY date
+UNION ALL SELECT 'order_items', date, count(*) FROM curated_order_items GROUP BY date""")

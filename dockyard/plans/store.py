@@ -189,3 +189,14 @@ UNION ALL SELECT 'order_items', count(*) FROM curated_order_items""")
 CATALOG_PARTITIONS_SQL = with_sql(GATE_SQL, CURATED_ORDERS_SQL, CURATED_ORDER_ITEMS_SQL, select="""
 SELECT 'orders' AS table_name, date, count(*) AS record_count FROM curated_orders GROUP BY date
 UNION ALL SELECT 'order_items', date, count(*) FROM curated_order_items GROUP BY date""")
+
+
+def compact_partitions(spark, folder: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Load the order items, then rewrite the table into few large files per date partition."""
+    from dockyard.specs import ORDER_ITEMS
+
+    store = _fresh_store(spark, "compact")
+    z, units = _listing(spark, folder, ORDER_ITEMS)
+    load(store, z, ORDER_ITEMS, units)
+    store.compact(ORDER_ITEMS, target_bytes)
+    return store.read(ORDER_ITEMS)

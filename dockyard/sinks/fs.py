@@ -37,3 +37,21 @@ def delete_dir(path: str) -> None:
     fs, p = resolve(path)
     if fs.get_file_info(p).type != pafs.FileType.NotFound:
         fs.delete_dir(p)
+
+
+def dir_sizes(path: str) -> dict[str, tuple[int, int]]:
+    """For each folder directly under ``path``: (total bytes, data files) of the files in it."""
+    fs, p = resolve(path)
+    out = {}
+    for name in child_dirs(path):
+        infos = fs.get_file_info(pafs.FileSelector(f"{p}/{name}", recursive=True))
+        files = [i for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))]
+        out[name] = (sum(i.size for i in files), len(files))
+    return out
+
+
+def rename(src: str, dst: str) -> None:
+    """Rename a folder (atomic on local and HDFS file systems)."""
+    fs, s = resolve(src)
+    _, d = resolve(dst)
+    fs.move(s, d)

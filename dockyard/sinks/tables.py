@@ -165,6 +165,37 @@ class TableStore:
             fs.delete_dir(staging)
         return touched
 
+    # -- compaction ---------------------------------------------------------
+    def compact(self, spec: DatasetSpec, target_bytes: int = 128 << 20) -> dict[str, int]:
+        """Rewrite a partitioned table so each partition holds ceil(size / target) files.
+
+        Rows are spread over a partition's files by a hash of the key, and all
+        rows of one (partition, file) go to one task, so a partition smaller
+        than the target ends up as exactly one file.  The new layout is
+        written beside the table and swapped in by renaming folders; a reader
+        between the two renames finds no table (one writer assumed).
+        Returns the number of files per partition folder.
+        """
+        part, key = spec.partition_by, spec.key
+        path = self.table_path(spec)
+        sizes = fs.dir_sizes(path)
+        plan = {name: max(1, -(-size // target_bytes)) for name, (size, _) in sizes.items()}
+        prefix = f"{part}="
+        rows = [(None if n[len(prefix):] == NULL_PARTITION else n[len(prefix):], k) for n, k in plan.items()]
+        files = self.spark.createDataFrame(rows, "_part string, _files int").withColumn(
+            part, F.col("_part").cast(self.read(spec).schema[part].dataType)).drop("_part")
+        table = self.read(spec)
+        spread = table.join(F.broadcast(files), table[part].eqNullSafe(files[part]), "left").drop(files[part])
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.coalesce(F.col("_files"), F.lit(1)))
+        laid_out = spread.withColumn("_bucket", bucket).repartition(part, "_bucket").drop("_files", "_bucket")
+        fresh = f"{self.root}/processed/.{spec.name}-compacted-{uuid.uuid4().hex}"
+        laid_out.write.partitionBy(part).mode("overwrite").parquet(fresh)
+        old = f"{self.root}/processed/.{spec.name}-replaced-{uuid.uuid4().hex}"
+        fs.rename(path, old)
+        fs.rename(fresh, path)
+        fs.delete_dir(old)
+        return plan
+
     # -- catalog ------------------------------------------------------------
     def register(self, specs) -> None:
         """Make the stored tables and their current partitions queryable by name."""

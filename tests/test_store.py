@@ -98,3 +98,18 @@ def test_stored_jobs_equal_declarative_jobs(spark, folder):
         "orders": loads.orders_table(spark, folder).count(),
         "order_items": loads.order_items_table(spark, folder).count(),
     }
+
+
+def test_compaction_keeps_rows_and_leaves_one_file_per_small_partition(spark, odd):
+    z = zone(spark, odd)
+    st = _store(spark)
+    # A fragmented layout: rows spread over six tasks, so most dates get several files.
+    table = listing_plan(z, ORDER_ITEMS).table()
+    table.repartition(6).write.partitionBy("date").parquet(st.table_path(ORDER_ITEMS))
+    before = _rows(st.read(ORDER_ITEMS), ORDER_ITEMS.columns)
+    assert max(n for _, n in fs.dir_sizes(st.table_path(ORDER_ITEMS)).values()) > 1
+    st.compact(ORDER_ITEMS)
+    assert _rows(st.read(ORDER_ITEMS), ORDER_ITEMS.columns) == before
+    layout = fs.dir_sizes(st.table_path(ORDER_ITEMS))
+    assert all(n == 1 for _, n in layout.values())
+    assert "date=__HIVE_DEFAULT_PARTITION__" in layout

@@ -19,7 +19,11 @@ from dockyard.sources.landing import LandingZone
 from dockyard.specs import ORDER_ITEMS, ORDERS, PRODUCTS, DatasetSpec
 
 
-def zone(spark: SparkSession, folder: str) -> LandingZone:
+def zone(spark: SparkSession, folder) -> LandingZone:
+    """The landing zone in ``folder``; an already opened zone (such as a
+    :class:`dockyard.sources.files.ScannedZone`) is used as it is."""
+    if hasattr(folder, "landed_files"):
+        return folder
     return LandingZone(spark, folder)
 
 

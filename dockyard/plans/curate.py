@@ -210,3 +210,22 @@ def with_sql(*bodies: str, select: str) -> str:
 CURATED_PRODUCTS_SQL = curated_sql(PRODUCTS, formats=("csv",))
 CURATED_ORDERS_SQL = curated_sql(ORDERS)
 CURATED_ORDER_ITEMS_SQL = curated_sql(ORDER_ITEMS)
+
+# Notification payload fields (null for text that is not JSON), as WITH-clause bodies.
+EVENTS_SQL = """
+parsed_events AS (
+  SELECT event_id, received_at, payload,
+    CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.detail.bucket.name') END AS bucket,
+    CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.detail.object.key') END AS object_key,
+    CASE WHEN json_valid(payload) THEN try_cast(json_extract_string(payload, '$.time') AS TIMESTAMPTZ) END AS event_time
+  FROM arrival_events
+),
+first_events AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, payload) AS delivery
+    FROM parsed_events) WHERE delivery = 1
+)"""
+
+ROUTE_SQL = ("CASE WHEN strpos({k}, '/products/') > 0 THEN 'products' "
+             "WHEN strpos({k}, '/orders/') > 0 THEN 'orders' "
+             "WHEN strpos({k}, '/order-items/') > 0 THEN 'order_items' END")

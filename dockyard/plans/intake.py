@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockyard.functions.keys import file_format, route_dataset
 from dockyard.operators import events as event_ops
 from dockyard.operators import gate as gate_ops
-from dockyard.plans.curate import GATE_SQL, gated, with_sql, zone
+from dockyard.plans.curate import EVENTS_SQL, GATE_SQL, ROUTE_SQL, gated, with_sql, zone
 
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,3 +127,30 @@ SELECT * FROM (
   FROM file_sheets s JOIN gate g USING (file_id) JOIN required q ON q.dataset = g.dataset
   WHERE s.sheet_index > 0 AND g.verdict = 'valid'
 ) WHERE len(missing_columns) > 0""")
+
+ROUTE_FILES_SQL = with_sql(EVENTS_SQL, select=f"""
+SELECT object_key, {ROUTE_SQL.format(k='object_key')} AS dataset FROM (
+  SELECT object_key FROM landed_files
+  UNION SELECT object_key FROM parsed_events WHERE bucket IS NOT NULL AND object_key IS NOT NULL)""")
+
+PARSE_ARRIVAL_EVENTS_SQL = with_sql(EVENTS_SQL, select="""
+SELECT event_id, received_at, bucket, object_key, event_time,
+       bucket IS NULL OR object_key IS NULL AS malformed,
+       row_number() OVER (PARTITION BY event_id ORDER BY received_at, payload) > 1 AS redelivery
+FROM parsed_events""")
+
+UNMATCHED_EVENTS_SQL = with_sql(EVENTS_SQL, select="""
+SELECT event_id, received_at, bucket, object_key FROM first_events p
+WHERE bucket IS NOT NULL AND object_key IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM landed_files l
+  WHERE l.bucket = p.bucket AND l.object_key = p.object_key AND l.landed_at <= p.received_at)""")
+
+FILES_WITHOUT_EVENT_SQL = with_sql(EVENTS_SQL, """
+named AS (
+  SELECT (SELECT arg_max(l.file_id, (l.landed_at, l.file_id)) FROM landed_files l
+          WHERE l.bucket = p.bucket AND l.object_key = p.object_key AND l.landed_at <= p.received_at) AS file_id
+  FROM parsed_events p WHERE bucket IS NOT NULL AND object_key IS NOT NULL
+)""", select="""
+SELECT file_id, bucket, object_key, landed_at FROM landed_files
+WHERE starts_with(object_key, 'raw/')
+  AND file_id NOT IN (SELECT file_id FROM named WHERE file_id IS NOT NULL)""")

@@ -252,3 +252,64 @@ LOAD_COUNTS_PER_FILE_SQL = with_sql(
     GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
     select="\nUNION ALL\n".join(counts_sql(s) for s in ALL_SPECS),
 )
+
+
+def _survivors_sql(spec) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT *, {spec.key} AS record_key,
+         row_number() OVER (PARTITION BY file_id, {spec.key} ORDER BY sheet_index DESC, row_no DESC) AS pick
+  FROM bound_{spec.name}) WHERE pick = 1 AND NOT {sql_key_rejected(spec, spec.key)}"""
+
+
+MERGE_ACTIONS_SQL = with_sql(
+    GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
+    select="\nUNION ALL\n".join(
+        f"""SELECT file_id, '{s.name}' AS dataset, record_key,
+  CASE WHEN row_number() OVER (PARTITION BY record_key ORDER BY landed_at, file_id) = 1
+       THEN 'insert' ELSE 'update' END AS action
+FROM ({_survivors_sql(s)})"""
+        for s in ALL_SPECS
+    ),
+)
+
+PARTITION_MOVES_SQL = with_sql(
+    GATE_SQL, *[bound_sql(s) for s in (ORDERS, ORDER_ITEMS)],
+    select="\nUNION ALL\n".join(
+        f"""SELECT '{s.name}' AS dataset, record_key, file_id, old_date, new_date FROM (
+  SELECT record_key, file_id, new_date,
+         lag(new_date) OVER w AS old_date, lag(1) OVER w AS had
+  FROM (SELECT record_key, file_id, landed_at, {sql_typed('date', 'date')} AS new_date FROM ({_survivors_sql(s)}))
+  WINDOW w AS (PARTITION BY record_key ORDER BY landed_at, file_id))
+WHERE had = 1 AND old_date IS DISTINCT FROM new_date"""
+        for s in (ORDERS, ORDER_ITEMS)
+    ),
+)
+
+
+def _record_sql(spec) -> str:
+    """JSON object text of a rejected row in read types, null fields left out."""
+    parts = ", ".join(
+        f"CASE WHEN ({sql_typed(c, spec.read_types[c])}) IS NOT NULL "
+        f"THEN '\"{c}\":' || to_json({sql_typed(c, spec.read_types[c])}) END"
+        for c in spec.columns
+    )
+    reason = f"'\"rejection_reason\":\"{spec.rejection_reason}\"'"
+    return f"'{{' || array_to_string(list_filter([{parts}, {reason}], lambda x: x IS NOT NULL), ',') || '}}'"
+
+
+def _rejects_sql(spec) -> str:
+    if spec.dedup_first:
+        src = f"""(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY sheet_index DESC, row_no DESC) AS pick
+  FROM bound_{spec.name} WHERE {spec.key} IS NULL) WHERE pick = 1)"""
+    else:
+        src = f"(SELECT * FROM bound_{spec.name} WHERE {sql_key_rejected(spec, spec.key)})"
+    return (f"SELECT '{spec.name}' AS dataset, file_id, sheet_index, row_no, "
+            f"'{spec.rejection_reason}' AS rejection_reason, {_record_sql(spec)} AS record FROM {src}")
+
+
+REJECT_LOG_SQL = with_sql(
+    GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
+    select="\nUNION ALL\n".join(_rejects_sql(s) for s in ALL_SPECS),
+)

@@ -96,6 +96,52 @@ def decode_files(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame
     return blobs.mapInPandas(_decode, CELL_SCHEMA)
 
 
+HEADER_SCHEMA = "file_id bigint, sheet_index int, sheet_name string, header_cells array<string>, error string"
+# Bytes read from the start of a CSV file to find its header line.
+CSV_HEADER_BYTES = 1 << 16
+
+
+def _probe(batches):
+    from pyarrow import fs as pafs
+
+    from dockyard.sinks.fs import resolve
+    from dockyard.sources.xlsx import read_headers
+
+    for batch in batches:
+        out = []
+        for file_id, path in zip(batch["file_id"], batch["path"]):
+            try:
+                filesystem, p = resolve(path)
+                if filesystem.get_file_info(p).size == 0:
+                    raise ValueError("empty file")
+                if path.endswith(".csv"):
+                    with filesystem.open_input_stream(p) as f:
+                        head = f.read(CSV_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+                    first = next(csv.reader(io.StringIO(head.splitlines()[0] if head else "")), [])
+                    out.append((file_id, 0, None, first, None))
+                elif path.endswith(".xlsx"):
+                    with filesystem.open_input_file(p) as f:
+                        for sheet_index, name, header in read_headers(f):
+                            out.append((file_id, sheet_index, name, header, None))
+            except Exception as exc:  # one unreadable file fails only itself
+                out.append((file_id, None, None, None, f"{type(exc).__name__}: {exc}"))
+        yield pd.DataFrame(out, columns=["file_id", "sheet_index", "sheet_name", "header_cells", "error"])
+
+
+def probe_file_headers(spark: SparkSession, listed: DataFrame) -> DataFrame:
+    """Header cells of every sheet of the listed files, reading only the file heads.
+
+    CSV files are read up to their first line; workbooks through their zip
+    directory and the first row of each sheet.  A file that cannot be read
+    yields one row with ``error`` set and no sheets.
+    """
+    from dockyard.session import ship_package
+
+    ship_package(spark)
+    readable = listed.filter(F.col("object_key").endswith(".csv") | F.col("object_key").endswith(".xlsx"))
+    return readable.select("file_id", "path").mapInPandas(_probe, HEADER_SCHEMA)
+
+
 def bind_cells(cells: DataFrame, sheets: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Data rows as ``spec``'s columns, matched by lower-cased header name; other columns in ``extras``."""
     header = F.transform(F.col("header_cells"), lambda h: F.lower(h))

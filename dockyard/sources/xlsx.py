@@ -120,3 +120,38 @@ def read_workbook(data: bytes):
             if first_row is None:
                 first_row = row_no
             yield sheet_index, sheet.get("name"), (row_no - first_row) if row_no else None, values
+
+
+def read_headers(source):
+    """Yield (sheet_index, sheet_name, header_cells) -- only each sheet's first row.
+
+    ``source`` is a seekable binary file; the zip's directory and the first
+    row of each sheet part are read, not the sheet data that follows.
+    """
+    z = zipfile.ZipFile(source)
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iterfind("pr:Relationship", NS)}
+    shared = None
+    for sheet_index, sheet in enumerate(wb.iterfind("m:sheets/m:sheet", NS)):
+        target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
+        part = target if target.startswith("xl/") else f"xl/{target}"
+        header: list = []
+        for _, row in ET.iterparse(z.open(part)):
+            if row.tag != f"{{{NS['m']}}}row":
+                continue
+            cells = {}
+            for pos, c in enumerate(row.iterfind("m:c", NS)):
+                col = _col_index(c.get("r")) if c.get("r") else pos
+                v = c.find("m:v", NS)
+                if c.get("t") == "inlineStr":
+                    cells[col] = _text(c.find("m:is", NS))
+                elif v is not None and c.get("t") == "s":
+                    if shared is None:
+                        shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", NS)]
+                    cells[col] = shared[int(v.text)]
+                elif v is not None:
+                    cells[col] = v.text
+            header = [cells.get(i) for i in range(max(cells) + 1)] if cells else []
+            break
+        yield sheet_index, sheet.get("name"), header

@@ -89,3 +89,16 @@ def test_scanned_zone_gate_and_loads(spark, landing):
     assert orders["9003"].total_amount == 1.25 and orders["9003"].date is None
     rejects = listing_plan(z, ORDERS).rejects().collect()
     assert len(rejects) == 1 and rejects[0].rejection_reason == "order_id is null"
+
+
+def test_header_probe_reads_heads_only(spark, landing):
+    from dockyard.sources.files import list_objects, probe_file_headers
+
+    listed = list_objects(spark, landing)
+    probed = {}
+    for r in probe_file_headers(spark, listed).join(listed.select("file_id", "object_key"), "file_id").collect():
+        probed.setdefault(r.object_key, []).append((r.sheet_index, r.header_cells, r.error is not None))
+    assert probed["raw/products/mixed.csv"] == [(0, ["PRODUCT_NAME", "Department", "Product_ID", "aisle", "Department_Id"], False)]
+    assert probed["raw/products/zero.csv"] == [(None, None, True)]
+    assert probed["raw/orders/corrupt.xlsx"] == [(None, None, True)]
+    assert sorted(probed["raw/orders/two_sheets.xlsx"])[1][1] == ["order_num", "order_id", "user_id", "order_timestamp", "date"]

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from dockyard.functions.calendar import utc_hour_start
 from dockyard.functions.keys import route_dataset
 from dockyard.operators.events import parse_payload
+from dockyard.plans.curate import EVENTS_SQL, ROUTE_SQL, with_sql
 from dockyard.streaming.ingest import notification_stream
 
 FIRST_DELIVERY_SCHEMA = "event_id string, received_at timestamp, payload string"
@@ -84,3 +85,11 @@ def running_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/counts").groupBy("hour", "dataset").agg(
         F.sum("events").cast("bigint").alias("events")
     )
+
+
+# Reference SQL (DuckDB) for the tests: the final totals over all notifications.
+EVENT_COUNTS_SQL = with_sql(EVENTS_SQL, select=f"""
+SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour,
+       CASE WHEN bucket IS NOT NULL AND object_key IS NOT NULL THEN {ROUTE_SQL.format(k='object_key')} END AS dataset,
+       count(*) AS events
+FROM first_events GROUP BY ALL""")

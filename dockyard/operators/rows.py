@@ -23,7 +23,7 @@ from dockyard.operators.gate import accepted_files
 from dockyard.operators.joins import join_small
 from dockyard.specs import DatasetSpec
 
-UNIT_COLUMNS = ("unit", "unit_order", "file_id", "format")
+UNIT_COLUMNS = ("unit", "file_id", "format")
 
 
 def unit_order(t: Column, n: Column, s: Column) -> Column:
@@ -46,6 +46,18 @@ def listing_units(gated: DataFrame, spec: DatasetSpec, as_of=None) -> DataFrame:
     )
 
 
+def sequence_units(units: DataFrame) -> DataFrame:
+    """Number the units 1, 2, ... in unit order (``unit_seq``).
+
+    The manifest has one row per file or event, so numbering it in one
+    ordered pass is cheap; a number sorts faster than the order struct in the
+    per-key aggregations that follow.
+    """
+    if "unit_seq" in units.columns:
+        return units
+    return units.withColumn("unit_seq", F.row_number().over(Window.orderBy("unit_order")).cast("bigint"))
+
+
 def bind_rows(rows: DataFrame, units: DataFrame, spec: DatasetSpec) -> DataFrame:
     """The units' data rows in read form: CSV '' cells become null, workbook cells stay.
 
@@ -78,19 +90,22 @@ def key_split(bound: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
-def survivors(bound: DataFrame, spec: DatasetSpec) -> DataFrame:
+def survivors(bound: DataFrame, spec: DatasetSpec, units: DataFrame) -> DataFrame:
     """One row per (unit, key): its copies and its last row by (sheet_index, row_no).
 
     Null keys form one group.  ``rejected`` marks groups whose key fails the
     key rule; under the strict policy all their rows are rejects, under
-    dedup-first only the surviving row is.
+    dedup-first only the surviving row is.  The unit's order and sequence
+    number come from the (small) manifest after the aggregation.
     """
     last = F.max(F.struct("sheet_index", "row_no", *spec.columns))
-    grouped = bound.groupBy("unit", "unit_order", "file_id", F.col(spec.key).alias("record_key")).agg(
+    grouped = bound.groupBy("unit", F.col(spec.key).alias("record_key")).agg(
         F.count(F.lit(1)).alias("copies"), last.alias("_last")
     )
+    manifest = sequence_units(units).select("unit", "unit_seq", "unit_order", "file_id")
+    grouped = join_small(grouped, manifest, "unit")
     return grouped.select(
-        "unit", "unit_order", "file_id", "record_key", "copies",
+        "unit", "unit_seq", "unit_order", "file_id", "record_key", "copies",
         F.col("_last.sheet_index").alias("sheet_index"), F.col("_last.row_no").alias("row_no"),
         *[F.col(f"_last.{c}").alias(c) for c in spec.columns],
         key_rejected(spec, F.col("record_key")).alias("rejected"),
@@ -107,15 +122,13 @@ def latest_per_key(loaded: DataFrame, spec: DatasetSpec) -> DataFrame:
 
     This is the table that applying the units one after the other with
     whole-row upserts produces.  Columns: the read columns plus
-    ``source_file_id`` and ``source_order``.
+    ``source_file_id`` and ``source_seq``.
     """
-    newest = F.max(F.struct(
-        F.col("unit_order").alias("o"), "sheet_index", "row_no", "file_id", *spec.columns
-    ))
+    newest = F.max(F.struct("unit_seq", "sheet_index", "row_no", "file_id", *spec.columns))
     return loaded.groupBy("record_key").agg(newest.alias("_v")).select(
         *[F.col(f"_v.{c}").alias(c) for c in spec.columns],
         F.col("_v.file_id").alias("source_file_id"),
-        F.col("_v.o").alias("source_order"),
+        F.col("_v.unit_seq").alias("source_seq"),
     )
 
 
@@ -143,9 +156,9 @@ def rejected_rows(bound: DataFrame, surv: DataFrame, spec: DatasetSpec) -> DataF
         src = bound.filter(key_rejected(spec))
     reason = F.lit(spec.rejection_reason)
     return src.select(
-        "unit", "unit_order", "file_id", "sheet_index", "row_no", *read_typed(src, spec)
+        "unit", "file_id", "sheet_index", "row_no", *read_typed(src, spec)
     ).select(
-        F.lit(spec.name).alias("dataset"), "unit", "unit_order", "file_id", "sheet_index", "row_no",
+        F.lit(spec.name).alias("dataset"), "unit", "file_id", "sheet_index", "row_no",
         reason.alias("rejection_reason"),
         F.to_json(F.struct(*spec.columns, reason.alias("rejection_reason"))).alias("record"),
         *spec.columns,
@@ -182,15 +195,15 @@ def merge_actions(loaded: DataFrame, existing_keys: DataFrame | None = None) ->
     A key is new for the first unit that loads it, unless ``existing_keys``
     (a one-column DataFrame ``record_key`` of the table before the run) holds it.
     """
-    first = loaded.groupBy("record_key").agg(F.min("unit_order").alias("_first"))
+    first = loaded.groupBy("record_key").agg(F.min("unit_seq").alias("_first"))
     acted = loaded.join(first, "record_key")
-    is_new = F.col("unit_order") == F.col("_first")
+    is_new = F.col("unit_seq") == F.col("_first")
     if existing_keys is not None:
         known = existing_keys.select("record_key").distinct().withColumn("_known", F.lit(True))
         acted = acted.join(known, "record_key", "left")
         is_new = is_new & F.col("_known").isNull()
     return acted.select(
-        "unit", "unit_order", "file_id", "record_key",
+        "unit", "unit_seq", "file_id", "record_key",
         F.when(is_new, F.lit("insert")).otherwise(F.lit("update")).alias("action"),
     )
 
@@ -206,17 +219,16 @@ def partition_moves(loaded: DataFrame, spec: DatasetSpec, existing: DataFrame |
     """
     part = spec.partition_by
     versions = loaded.select(
-        "record_key", "unit_order", "file_id",
+        "record_key", "unit_seq", "file_id",
         parse_typed(F.col(part), spec.stored_types[part]).alias("_new"), F.lit(True).alias("_v"),
     )
     if existing is not None:
         before = existing.select(
-            "record_key",
-            unit_order(F.lit("0001-01-01 00:00:00"), F.lit(-1), F.lit("")).alias("unit_order"),
+            "record_key", F.lit(-1).cast("bigint").alias("unit_seq"),
             F.lit(None).cast("bigint").alias("file_id"), F.col(part).alias("_new"), F.lit(True).alias("_v"),
         )
         versions = before.unionByName(versions)
-    w = Window.partitionBy("record_key").orderBy("unit_order")
+    w = Window.partitionBy("record_key").orderBy("unit_seq")
     staged = versions.withColumn("_old", F.lag("_new").over(w)).withColumn("_had", F.lag("_v").over(w))
     return staged.filter(F.col("_had") & ~F.col("_old").eqNullSafe(F.col("_new"))).select(
         F.lit(spec.name).alias("dataset"), "record_key", "file_id",

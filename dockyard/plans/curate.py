@@ -42,7 +42,7 @@ class LoadPlan:
 
     @property
     def survivors(self) -> DataFrame:
-        return row_ops.survivors(self.bound, self.spec)
+        return row_ops.survivors(self.bound, self.spec, self.units)
 
     @property
     def loaded(self) -> DataFrame:

@@ -173,7 +173,8 @@ class TableStore:
         rows of one (partition, file) go to one task, so a partition smaller
         than the target ends up as exactly one file.  The new layout is
         written beside the table and swapped in by renaming folders; a reader
-        between the two renames finds no table (one writer assumed).
+        between the two renames finds no table (one writer assumed).  The
+        replaced layout is kept under ``processed/.<table>-replaced-<id>``.
         Returns the number of files per partition folder.
         """
         part, key = spec.partition_by, spec.key
@@ -193,7 +194,7 @@ class TableStore:
         old = f"{self.root}/processed/.{spec.name}-replaced-{uuid.uuid4().hex}"
         fs.rename(path, old)
         fs.rename(fresh, path)
-        fs.delete_dir(old)
+        # The replaced layout stays beside the table for a retention step to remove.
         return plan
 
     # -- catalog ------------------------------------------------------------

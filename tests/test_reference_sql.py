@@ -64,6 +64,7 @@ MORE_CASES = [
     ("parse_timestamp_texts", audits.parse_timestamp_texts, audits.PARSE_TIMESTAMP_TEXTS_SQL),
     ("parse_date_texts", audits.parse_date_texts, audits.PARSE_DATE_TEXTS_SQL),
     ("parse_day_gap_texts", audits.parse_day_gap_texts, audits.PARSE_DAY_GAP_TEXTS_SQL),
+    ("intake_daily_summary", audits.intake_daily_summary, audits.INTAKE_DAILY_SUMMARY_SQL),
 ]
 
 

@@ -53,8 +53,12 @@ def _commit(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: Data
         # The counts compare with the table as it was; fix them before it changes.
         counts = counts.checkpoint(eager=True)
         store.write_rejects(row_ops.rejected_rows(plan.bound, surv, spec), spec)
-        latest = row_ops.typed(row_ops.latest_per_key(row_ops.loaded_rows(surv), spec), spec)
-        rewritten = store.merge(latest, spec)
+        # The merge reads its source more than once (touched dates, rewrite).
+        latest = row_ops.typed(row_ops.latest_per_key(row_ops.loaded_rows(surv), spec), spec).persist()
+        try:
+            rewritten = store.merge(latest, spec)
+        finally:
+            latest.unpersist()
         if touched is not None and rewritten:
             touched.extend(rewritten)
         return counts

@@ -107,7 +107,7 @@ class TableStore:
             self._write_new(source, spec, self.table_path(spec))
             if spec.partition_by is None:
                 return None
-            return [r[0] for r in self.read(spec).select(spec.partition_by).distinct().collect()]
+            return self.partition_values(spec)
         if spec.partition_by is None:
             self._merge_whole(source, spec)
             return None
@@ -165,6 +165,19 @@ class TableStore:
             fs.delete_dir(staging)
         return touched
 
+    def partition_values(self, spec: DatasetSpec) -> list:
+        """The table's current partition values, from its folder names (no data read)."""
+        import datetime as dt
+
+        prefix = f"{spec.partition_by}="
+        values = []
+        for name in fs.child_dirs(self.table_path(spec)):
+            if not name.startswith(prefix):
+                continue
+            raw = name[len(prefix):]
+            values.append(None if raw == NULL_PARTITION else dt.date.fromisoformat(raw))
+        return values
+
     # -- compaction ---------------------------------------------------------
     def compact(self, spec: DatasetSpec, target_bytes: int = 128 << 20) -> dict[str, int]:
         """Rewrite a partitioned table so each partition holds ceil(size / target) files.

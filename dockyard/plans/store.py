@@ -36,6 +36,9 @@ def _commit(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: Data
 
     The partition values the merge rewrote are appended to ``touched``.
     """
+    from dockyard.session import checkpoint_root
+
+    checkpoint_root(store.spark)  # the counts below are checkpointed
     units = row_ops.sequence_units(units)
     plan = LoadPlan(spec, units, row_ops.bind_rows(zone.rows(spec), units, spec))
     surv = plan.survivors.persist()

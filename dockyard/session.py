@@ -41,10 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session names none -- a local run or a test -- a fresh local
     folder is created and set as the checkpoint folder.
     """
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="dockyard-checkpoints-")
+        current = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="dockyard-checkpoints-")
         spark.sparkContext.setCheckpointDir(current)
+        current = spark.sparkContext.getCheckpointDir() or current
     return current.rstrip("/")
 
 

@@ -51,7 +51,7 @@ def _unpack(data: bytes) -> np.ndarray:
 
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit digest of a set, as a signed integer."""
-    return int(mix(mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
+    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
 def _batches(schema: str, columns: dict[str, list]) -> pa.RecordBatch:

@@ -41,13 +41,13 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     Takes conv_id, seq, turn, kind, role and text and ignores other columns.
     By kind, an event of a turn sets its text (`message`), replaces it
-    (`edit`), appends to it (`delta`), or drops it with all later turns so far
-    and starts it anew (`regenerate`).  The last role that is not null counts.
+    (`edit`), appends to it (`delta`), or starts it anew and drops all later
+    turns so far (`regenerate`).  The last role that is not null counts.
     Null texts and roles are empty; events of equal seq apply in the order of
     kinds just given, then of texts.  A turn with deltas alone is their text.
     """
     regenerated = F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).over(
-        Window.partitionBy("conv_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy("conv_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     )
     step = F.struct(
         "seq",
@@ -59,7 +59,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     live = (
         events.select("conv_id", "seq", "turn", "kind", "role", "text")
         .withColumn("regenerated", regenerated)
-        .filter("regenerated is null or seq >= regenerated")
+        .filter("regenerated is null or seq > regenerated")
     )
     turns = live.groupBy("conv_id", "turn").agg(F.array_sort(F.collect_list(step)).alias("steps"))
     starts = F.expr("array_max(transform(steps, (step, at) -> if(step.appends, 0, at)))")

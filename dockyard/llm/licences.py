@@ -38,6 +38,8 @@ NOTICES: dict[str, list[str]] = {
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
 }
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)(\.\w+)?$"
+#: A text as similar to a notice as this is a licence file, whatever its name.
+WHOLE_FROM = 0.95
 WORD = r"[a-z0-9]+"
 
 
@@ -108,7 +110,7 @@ def own_licences(files: DataFrame, least: float = 0.8, notices: Mapping[str, Seq
         .filter(F.col("similarity") >= least)
     )
     best = F.min(F.struct((-F.col("similarity")).alias("distance"), "licence"))
-    return similar.groupBy("path").agg(best.alias("best"), F.max("whole").alias("whole")).select(
+    return similar.groupBy("path").agg(best.alias("best"), F.max(F.col("whole") & (F.col("similarity") >= WHOLE_FROM)).alias("whole")).select(
         "path", "best.licence", (-F.col("best.distance")).alias("similarity"), "whole"
     )
 

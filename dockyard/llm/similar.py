@@ -10,9 +10,12 @@ way of these filters:
 3. Under any global order of shingles, the first few of two similar sets have
    one in common.  Candidates meet in the first shingles by rarity and must
    meet as well under two random orders before their whole sets are compared.
-4. In each list, classes are first compared with one or two others only.  What
-   that leaves in different groups is compared pair by pair; pairs within a
-   group could add nothing to it.
+4. In each list, all classes are first compared with one only, the hub: the one
+   with the fewest shingles of its own, so an original rather than its copies.
+   Pairs within the groups that this gives could add nothing to them.
+5. What two others have in common is at most the smaller of their overlaps with
+   the hub, and the smaller of their shared shingles outside it.  Pairs from
+   different groups are compared only where that is enough.
 
 Shingles are told apart by 48 bits of their hashes.
 """
@@ -35,6 +38,9 @@ from dockyard.session import ship_package
 #: Shingles that a task collects before it sends them on.
 BATCH_SHINGLES = 2_000_000
 _PACKED = "part int, owners binary, sizes binary, counts binary, tokens binary, ranks binary"
+_COMPARED = "a long, b long, common int, similar int"
+#: Of so many first shingles each class is known to hold, so that most pairs come up in one list only.
+KNOWN_FIRSTS = 32
 _CLASSES = "id long, size int, firsts array<long>, tokens binary, orders binary"
 
 
@@ -185,52 +191,71 @@ def shared_shingles(docs: DataFrame, overlap: Overlap, parts: int) -> DataFrame:
     return lists.mapInArrow(keep_shared, _PACKED).repartitionById(parts, F.col("part")).mapInArrow(keep_similar, _CLASSES)
 
 
-def linked(pairs: DataFrame, classes: DataFrame, overlap: Overlap) -> DataFrame:
-    """Those of `pairs` (a, b) whose sets are similar."""
+def compared(pairs: DataFrame, classes: DataFrame, overlap: Overlap) -> DataFrame:
+    """For each of `pairs` (a, b): how many shingles both have in common, and whether they are similar.
+
+    Pairs that do not meet under the random orders are not similar; what they
+    have in common is counted only where `pairs` says so in `count_all`.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[str, list] = {"a": [], "b": []}
+            found: dict[str, list] = {"a": [], "b": [], "common": [], "similar": []}
             for row in batch.to_pylist():
                 one, other = row["one"], row["other"]
-                meet = True
                 half, other_half = len(one["orders"]) // 2, len(other["orders"]) // 2
-                for order in (0, 1):
-                    firsts = _unpack(one["orders"][order * half : (order + 1) * half])
-                    others = _unpack(other["orders"][order * other_half : (order + 1) * other_half])
-                    meet = meet and len(np.intersect1d(firsts, others, assume_unique=True)) > 0
-                if meet:
+                firsts = [
+                    (_unpack(one["orders"][order * half :][:half]), _unpack(other["orders"][order * other_half :][:other_half]))
+                    for order in (0, 1)
+                ]
+                meet = all(len(np.intersect1d(*both, assume_unique=True)) for both in firsts)
+                common = 0
+                if meet or row["count_all"]:
                     common = len(np.intersect1d(_unpack(one["tokens"]), _unpack(other["tokens"]), assume_unique=True))
-                    if 100 * common >= overlap.share * (one["size"] + other["size"] - common):
-                        found["a"].append(row["a"])
-                        found["b"].append(row["b"])
-            yield _batches("a long, b long", found)
+                found["a"].append(row["a"])
+                found["b"].append(row["b"])
+                found["common"].append(common)
+                found["similar"].append(int(meet and 100 * common >= overlap.share * (one["size"] + other["size"] - common)))
+            yield _batches(_COMPARED, found)
 
     side = lambda key, name: classes.select(F.col("id").alias(key), F.struct("size", "tokens", "orders").alias(name))
-    both = pairs.select("a", "b").join(side("a", "one"), "a").join(side("b", "other"), "b")
-    return both.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+    both = pairs.select("a", "b", "count_all").join(side("a", "one"), "a").join(side("b", "other"), "b")
+    return both.select("a", "b", "count_all", "one", "other").mapInArrow(compare, _COMPARED)
 
 
 def similar_classes(docs: DataFrame, overlap: Overlap) -> DataFrame:
     """The groups of linked classes: node and component."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     classes = stored(shared_shingles(docs, overlap, parts), "classes")
-    lists = classes.select("id", "size", F.explode("firsts").alias("token"))
-    hubs = lists.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    near_hubs = lists.join(hubs, "token").select(F.explode(F.array("low", "high")).alias("hub"), "id").filter("hub != id")
-    tried = stored(near_hubs.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct(), "pairs")
-    links = stored(linked(tried, classes, overlap), "links")
+    shared = (F.octet_length("tokens") / 6).cast("int").alias("shared")
+    some = F.slice(F.array_sort("firsts"), 1, KNOWN_FIRSTS).alias("some")
+    lists = classes.select("id", "size", shared, some, "firsts").select("id", "size", "shared", "some", F.explode("firsts").alias("token"))
+
+    typical = F.max(F.struct(F.col("shared") / F.col("size"), "size", "id")).alias("hub")
+    hubs = lists.groupBy("token").agg(typical, F.count("*").alias("held")).filter("held > 1").select("token", "hub.id")
+    led = lists.join(hubs.withColumnRenamed("id", "hub"), "token")
+    to_hub = led.filter("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"), F.lit(True).alias("count_all")).distinct()
+    tried = stored(compared(to_hub, classes, overlap), "pairs")
+    links = tried.filter("similar = 1").select("a", "b")
     groups = stored(connected_components(links), "groups")
 
-    grouped = lists.join(groups, lists["id"] == groups["node"], "left").select("token", "id", "size", F.coalesce("component", "id").alias("component"))
+    grouped = led.join(groups, led["id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("token")
-    open_lists = stored(grouped.join(mixed, "token", "left_semi"), "lists")
+    with_hub = tried.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common")
+    open_lists = stored(
+        grouped.join(mixed, "token", "left_semi")
+        .join(with_hub, ["id", "hub"], "left")
+        .select("token", "id", "size", "some", "component", F.coalesce("common", "shared").alias("inside"), (F.col("shared") - F.coalesce("common", "shared")).alias("outside")),
+        "lists",
+    )
     one, other = open_lists.alias("one"), open_lists.alias("other")
-    fits = F.col("one.size") * overlap.share <= F.col("other.size") * 100
-    fits &= F.col("other.size") * overlap.share <= F.col("one.size") * 100
-    apart = (F.col("one.token") == F.col("other.token")) & (F.col("one.component") < F.col("other.component")) & fits
-    rest = one.join(other, apart).select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
-    more = stored(linked(rest.join(tried, ["a", "b"], "left_anti"), classes, overlap), "links")
+    most = F.least("one.inside", "other.inside") + F.least("one.outside", "other.outside")
+    enough = most * (100 + overlap.share) >= (F.col("one.size") + F.col("other.size")) * overlap.share
+    earlier = F.array_min(F.array_intersect("one.some", "other.some")) < F.col("one.token")
+    apart = (F.col("one.token") == F.col("other.token")) & (F.col("one.component") < F.col("other.component"))
+    rest = one.join(other, apart & enough & ~F.coalesce(earlier, F.lit(False)))
+    rest = stored(rest.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"), F.lit(False).alias("count_all")).distinct(), "rest")
+    more = compared(rest, classes, overlap).filter("similar = 1").select("a", "b")
     return connected_components(links.unionAll(more))
 
 

@@ -1,24 +1,16 @@
-"""Joins against small, size-checked sides."""
+"""Joins against sides that are usually small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A side of at most this many rows is shipped to every task instead of
-# shuffling the large side.  File manifests (one row per file) stay far below
-# it; beyond it the join falls back to a shuffle join, where adaptive
-# execution still splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``large`` to ``small``, such as a manifest with one row per file.
 
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``large`` to ``small``, broadcasting ``small`` only after counting it.
-
-    ``how`` is taken from the large side's point of view ("inner",
-    "left", "left_semi" or "left_anti").
+    No side is counted in advance: adaptive execution ships ``small`` to every
+    task if its measured size allows that, and else splits skewed partitions.
+    ``how`` is taken from the large side's point of view ("inner", "left",
+    "left_semi" or "left_anti").
     """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
     return large.join(small, on=on, how=how)

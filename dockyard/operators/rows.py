@@ -15,6 +15,8 @@ file does not land in a single task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +36,14 @@ def unit_order(t: Column, n: Column, s: Column) -> Column:
 def listing_units(gated: DataFrame, spec: DatasetSpec, as_of=None) -> DataFrame:
     """One unit per accepted file of ``spec``, in landing order (landed_at, file_id).
 
-    With ``as_of`` (a timestamp or its text), only files landed by then.
+    With ``as_of`` (a time or its ISO text, in UTC unless it says otherwise),
+    only files landed by then.
     """
     files = accepted_files(gated, spec.name)
     if as_of is not None:
-        files = files.filter(F.col("landed_at") <= F.lit(as_of).cast("timestamp"))
+        moment = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+        moment = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+        files = files.filter(F.col("landed_at") <= F.lit(moment))
     return files.select(
         F.col("file_id").cast("string").alias("unit"),
         unit_order(F.col("landed_at"), F.col("file_id"), F.lit("")).alias("unit_order"),

@@ -8,6 +8,7 @@ timestamp they parse carries an explicit UTC offset.  Adaptive execution
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,12 +39,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    When the session names none -- a local run or a test -- a fresh local
-    folder is created and set as the checkpoint folder.
+    When the session names none, a local run or a test gets a fresh local
+    folder; a cluster, whose machines would not see it, gets an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="dockyard-checkpoints-")
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current and not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = current or tempfile.mkdtemp(prefix="dockyard-checkpoints-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir() or current
     return current.rstrip("/")

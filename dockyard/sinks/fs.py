@@ -55,3 +55,16 @@ def rename(src: str, dst: str) -> None:
     fs, s = resolve(src)
     _, d = resolve(dst)
     fs.move(s, d)
+
+
+def write_text(path: str, text: str) -> None:
+    """Write a small text file."""
+    fs, p = resolve(path)
+    with fs.open_output_stream(p) as file:
+        file.write(text.encode("utf-8"))
+
+
+def read_text(path: str) -> str:
+    fs, p = resolve(path)
+    with fs.open_input_stream(p) as file:
+        return file.read().decode("utf-8")

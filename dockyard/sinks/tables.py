@@ -5,14 +5,16 @@ Layout under a root folder::
     processed/<table>/            curated table (partitioned by date for orders, items)
     rejected/<dataset>/file_id=N/ rejected rows of file N as JSON lines
     audit/                        one row per processed file or event
-    _staging/<id>/                temporary output of one merge
+    _staging/<table>/<id>/        new content of what one merge rewrites
 
 A merge rewrites only the partitions it touches: the source's dates plus the
 current dates of the keys it updates (a key whose date changes leaves its old
 partition).  The new content of those partitions is written to a staging
 folder first -- a plan may not overwrite the files it reads -- then swapped in
-with a dynamic partition overwrite; partitions left empty are removed.  This
-assumes one writer per table and is not atomic across partitions.
+with a dynamic partition overwrite; partitions left empty are removed.  Staged
+content goes only after the swap, so the next merge finishes one that was
+interrupted.  This assumes one writer per table; a reader can see a swap half
+done.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SPARK_TYPES = {
     "timestamp": "timestamp", "date": "date",
 }
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Marks a staging folder as complete and lists the partitions that it replaces.
+STAGED = "_staged"
 
 
 def stored_schema(spec: DatasetSpec) -> StructType:
@@ -103,6 +107,7 @@ class TableStore:
         unpartitioned table).
         """
         source = source.select(*spec.columns)
+        self.finish_interrupted(spec)
         if not self.exists(spec):
             self._write_new(source, spec, self.table_path(spec))
             if spec.partition_by is None:
@@ -125,17 +130,37 @@ class TableStore:
     def _write_new(self, df: DataFrame, spec: DatasetSpec, path: str) -> None:
         self._writer(df, spec).mode("overwrite").parquet(path)
 
-    def _staging(self) -> str:
-        return f"{self.root}/_staging/{uuid.uuid4().hex}"
+    def _staging(self, spec: DatasetSpec) -> str:
+        return f"{self.root}/_staging/{spec.name}/{uuid.uuid4().hex}"
+
+    def finish_interrupted(self, spec: DatasetSpec) -> None:
+        """Swap in what a stopped merge had staged completely; the staged copy is kept beside it."""
+        folder = f"{self.root}/_staging/{spec.name}"
+        for name in fs.child_dirs(folder):
+            if not name.endswith("-finished") and fs.exists(f"{folder}/{name}/{STAGED}"):
+                self._swap(spec, f"{folder}/{name}")
+                fs.rename(f"{folder}/{name}", f"{folder}/{name}-finished")
+
+    def _swap(self, spec: DatasetSpec, staging: str) -> None:
+        """Replace the table, or its partitions listed in the staging folder, with the staged content."""
+        staged = self.spark.read.schema(stored_schema(spec)).parquet(staging).select(*spec.columns)
+        if spec.partition_by is None:
+            staged.write.mode("overwrite").parquet(self.table_path(spec))
+            return
+        written = set(fs.child_dirs(staging))
+        if written:
+            (self._writer(staged, spec).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .parquet(self.table_path(spec)))
+        for name in fs.read_text(f"{staging}/{STAGED}").splitlines():
+            if name not in written:
+                fs.delete_dir(f"{self.table_path(spec)}/{name}")
 
     def _merge_whole(self, source: DataFrame, spec: DatasetSpec) -> None:
-        staging = self._staging()
-        try:
-            upsert(self.read(spec), source, spec.key).write.mode("overwrite").parquet(staging)
-            (self.spark.read.schema(stored_schema(spec)).parquet(staging)
-             .write.mode("overwrite").parquet(self.table_path(spec)))
-        finally:
-            fs.delete_dir(staging)
+        staging = self._staging(spec)
+        upsert(self.read(spec), source, spec.key).write.parquet(staging)
+        fs.write_text(f"{staging}/{STAGED}", "")
+        self._swap(spec, staging)
+        fs.delete_dir(staging)
 
     def _merge_partitions(self, source: DataFrame, spec: DatasetSpec) -> None:
         part, key = spec.partition_by, spec.key
@@ -148,21 +173,12 @@ class TableStore:
         if any(d is None for d in touched):
             in_touched = in_touched | F.col(part).isNull()
         affected = target.filter(in_touched)
-        staging = self._staging()
-        try:
-            self._write_new(upsert(affected, source, key), spec, staging)
-            written = set(fs.child_dirs(staging))
-            if written:
-                staged = self.spark.read.schema(stored_schema(spec)).parquet(staging).select(*spec.columns)
-                (self._writer(staged, spec).mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .parquet(self.table_path(spec)))
-            for d in touched:
-                name = f"{part}={NULL_PARTITION if d is None else d.isoformat()}"
-                if name not in written:
-                    fs.delete_dir(f"{self.table_path(spec)}/{name}")
-        finally:
-            fs.delete_dir(staging)
+        staging = self._staging(spec)
+        self._write_new(upsert(affected, source, key), spec, staging)
+        names = [f"{part}={NULL_PARTITION if d is None else d.isoformat()}" for d in touched]
+        fs.write_text(f"{staging}/{STAGED}", "\n".join(names))
+        self._swap(spec, staging)
+        fs.delete_dir(staging)
         return touched
 
     def partition_values(self, spec: DatasetSpec) -> list:

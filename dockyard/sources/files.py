@@ -66,11 +66,12 @@ def _decode(batches):
                     text = bytes(content).decode("utf-8-sig")
                     if not text.strip():
                         raise ValueError("empty file")
-                    rows = [(0, None, i, [c for c in r]) for i, r in enumerate(csv.reader(io.StringIO(text)))]
+                    rows = [(0, None, i, [c for c in r]) for i, r in enumerate(csv.reader(io.StringIO(text), quoting=csv.QUOTE_NOTNULL))]
+                    rows = [row for row in rows if row[3]]
                 else:
                     rows = []
                 for sheet_index, name, row_no, cells in rows:
-                    if row_no and not any(c not in (None, "") for c in cells):
+                    if row_no and path.endswith(".xlsx") and not any(c not in (None, "") for c in cells):
                         continue
                     out.append((file_id, sheet_index, name, row_no, cells, None))
             except Exception as exc:  # one unreadable file fails only itself
@@ -97,8 +98,6 @@ def decode_files(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame
 
 
 HEADER_SCHEMA = "file_id bigint, sheet_index int, sheet_name string, header_cells array<string>, error string"
-# Bytes read from the start of a CSV file to find its header line.
-CSV_HEADER_BYTES = 1 << 16
 
 
 def _probe(batches):
@@ -116,8 +115,8 @@ def _probe(batches):
                     raise ValueError("empty file")
                 if path.endswith(".csv"):
                     with filesystem.open_input_stream(p) as f:
-                        head = f.read(CSV_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-                    first = next(csv.reader(io.StringIO(head.splitlines()[0] if head else "")), [])
+                        text = io.TextIOWrapper(f, encoding="utf-8-sig", errors="replace", newline="")
+                        first = next(csv.reader(text), [])
                     out.append((file_id, 0, None, first, None))
                 elif path.endswith(".xlsx"):
                     with filesystem.open_input_file(p) as f:
@@ -131,7 +130,7 @@ def _probe(batches):
 def probe_file_headers(spark: SparkSession, listed: DataFrame) -> DataFrame:
     """Header cells of every sheet of the listed files, reading only the file heads.
 
-    CSV files are read up to their first line; workbooks through their zip
+    CSV files are read up to the end of their first record; workbooks through their zip
     directory and the first row of each sheet.  A file that cannot be read
     yields one row with ``error`` set and no sheets.
     """

@@ -25,36 +25,28 @@ from dockyard.streaming.ingest import notification_stream
 
 FIRST_DELIVERY_SCHEMA = "event_id string, received_at timestamp, payload string"
 SEEN_STATE_SCHEMA = "seen boolean"
-# How long after its first delivery an event id is remembered; redeliveries
-# arrive seconds to hours later.  Older notifications are dropped as late.
-REDELIVERY_HORIZON_DAYS = 7
-_HORIZON_MS = REDELIVERY_HORIZON_DAYS * 86_400_000
 
 
 def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest delivery of an event id the first time the id is seen,
-    and forget the id once the watermark passes its redelivery horizon."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """Emit the earliest delivery of an event id the first time the id is seen."""
     rows = pd.concat(list(batches), ignore_index=True)
     if state.exists or rows.empty:
         return
     first = rows.sort_values(["received_at", "payload"], kind="stable").head(1)
     state.update((True,))
-    state.setTimeoutTimestamp(int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000) + _HORIZON_MS)
     yield first[["event_id", "received_at", "payload"]]
 
 
 def first_deliveries_stream(events: DataFrame) -> DataFrame:
-    """The first delivery of every event id, once, across micro-batches; the
-    state per id expires after the redelivery horizon, so it stays bounded."""
+    """The first delivery of every event id, once, across micro-batches.
+
+    Ids are never forgotten, however late a delivery is; on long streams keep
+    them on disk with Spark's RocksDB state store."""
     from dockyard.session import ship_package
 
     ship_package(events.sparkSession)
-    watermarked = events.withWatermark("received_at", f"{REDELIVERY_HORIZON_DAYS} days")
-    return watermarked.groupBy("event_id").applyInPandasWithState(
-        _first_delivery, FIRST_DELIVERY_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    return events.groupBy("event_id").applyInPandasWithState(
+        _first_delivery, FIRST_DELIVERY_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 

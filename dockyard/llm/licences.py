@@ -29,7 +29,7 @@ NOTICES: dict[str, list[str]] = {
     "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."],
@@ -41,6 +41,8 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)(\.\w+)?$"
 #: A text as similar to a notice as this is a licence file, whatever its name.
 WHOLE_FROM = 0.95
 WORD = r"[a-z0-9]+"
+#: Words of the notices that any text may hold; they tell little.
+EVERYDAY = set("a and any are as by for in is of or the this to use with without".split())
 
 
 def _vectors(notices: Mapping[str, Sequence[str]]) -> tuple[dict[str, float], float, list[tuple[str, dict[str, float]]]]:
@@ -59,13 +61,15 @@ def _vectors(notices: Mapping[str, Sequence[str]]) -> tuple[dict[str, float], fl
 def telling_terms(vectors: Sequence[tuple[str, Mapping[str, float]]], least: float) -> list[str]:
     """Terms of which a passage must hold one to reach the cosine `least` with any notice.
 
-    Without the heaviest terms of a notice, the rest of its unit vector is
-    shorter than `least`, and so is its product with any unit vector.
+    Without these terms, the rest of a notice's unit vector is shorter than
+    `least`, and so is its product with any unit vector.  Everyday words and
+    numbers come last, so that few other passages hold any.
     """
+    dull = lambda term: term in EVERYDAY or term.isdigit() or len(term) == 1
     telling = set()
     for _, vector in vectors:
         rest = 1.0
-        for term, weight in sorted(vector.items(), key=lambda item: (-item[1], item[0])):
+        for term, weight in sorted(vector.items(), key=lambda item: (dull(item[0]), -item[1], item[0])):
             if rest < least * least - 1e-9:
                 break
             telling.add(term)

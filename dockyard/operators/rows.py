@@ -66,13 +66,15 @@ def sequence_units(units: DataFrame) -> DataFrame:
 def bind_rows(rows: DataFrame, units: DataFrame, spec: DatasetSpec) -> DataFrame:
     """The units' data rows in read form: CSV '' cells become null, workbook cells stay.
 
-    The unit manifest is small (one row per file or event) and is broadcast
-    after a size check, so the row table is read in place, never shuffled.
+    The unit manifest is small (one row per file or event), so adaptive
+    execution normally broadcasts it and reads the row table in place.  Units
+    keep their number (``unit_seq``), if they have one.
     """
-    joined = join_small(rows, units.select(*UNIT_COLUMNS), "file_id")
+    kept = [*UNIT_COLUMNS, *(["unit_seq"] if "unit_seq" in units.columns else [])]
+    joined = join_small(rows, units.select(*kept), "file_id")
     is_csv = F.col("format") == F.lit("csv")
     return joined.select(
-        *UNIT_COLUMNS, "sheet_index", "row_no",
+        *kept, "sheet_index", "row_no",
         *[empty_to_null(c, is_csv).alias(c) for c in spec.columns],
         "extras",
     )
@@ -122,8 +124,16 @@ def loaded_rows(surv: DataFrame) -> DataFrame:
     return surv.filter(~F.col("rejected"))
 
 
+def valid_rows(bound: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The numbered units' rows that pass the key rule, repeated keys included."""
+    return bound.withColumn("record_key", F.col(spec.key)).filter(~key_rejected(spec))
+
+
 def latest_per_key(loaded: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Last loaded row per key in (unit order, sheet, row) order, with its source.
+    """Last row per key in (unit order, sheet, row) order, with its source.
+
+    Takes the survivors that are upserted or, with the same result and one
+    aggregation less, all valid rows.
 
     This is the table that applying the units one after the other with
     whole-row upserts produces.  Columns: the read columns plus

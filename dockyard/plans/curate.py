@@ -50,7 +50,7 @@ class LoadPlan:
 
     def latest(self) -> DataFrame:
         """Final rows in read form, with source_file_id and source_order."""
-        return row_ops.latest_per_key(self.loaded, self.spec)
+        return row_ops.latest_per_key(row_ops.valid_rows(self.bound, self.spec), self.spec)
 
     def table(self) -> DataFrame:
         """The curated table: one typed row per key."""
@@ -77,6 +77,7 @@ def listing_plan(z: LandingZone, spec: DatasetSpec, gate_df: DataFrame | None =
     units = row_ops.listing_units(g, spec, as_of=as_of)
     if formats is not None:
         units = units.filter(F.col("format").isin(*formats))
+    units = row_ops.sequence_units(units)
     return LoadPlan(spec, units, row_ops.bind_rows(z.rows(spec), units, spec))
 
 

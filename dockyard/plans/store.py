@@ -69,6 +69,15 @@ def _commit(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: Data
         surv.unpersist()
 
 
+def create_then_merge(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: DataFrame) -> DataFrame:
+    """Create ``spec``'s table from the first unit, then merge all others in one commit; per-unit counts."""
+    first = units.orderBy("unit_order").select("unit", "file_id").first()
+    if first is None or store.exists(spec):
+        return _commit(store, zone, spec, units)
+    is_first = (F.col("unit") == first["unit"]) & (F.col("file_id") == first["file_id"])
+    return _commit(store, zone, spec, units.filter(is_first)).unionByName(_commit(store, zone, spec, units.filter(~is_first)))
+
+
 def load(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: DataFrame,
          commit_every: int | None = None, touched: list | None = None) -> DataFrame:
     """Apply ``units`` to ``spec``'s stored table; per-unit counts.
@@ -117,7 +126,7 @@ def load_products(spark, folder: str) -> DataFrame:
 
     store = _fresh_store(spark, "products")
     z, units = _listing(spark, folder, PRODUCTS, formats=("csv",))
-    load(store, z, PRODUCTS, units)
+    create_then_merge(store, z, PRODUCTS, units)
     return store.read(PRODUCTS)
 
 
@@ -127,7 +136,7 @@ def load_orders(spark, folder: str) -> DataFrame:
 
     store = _fresh_store(spark, "orders")
     z, units = _listing(spark, folder, ORDERS)
-    load(store, z, ORDERS, units)
+    create_then_merge(store, z, ORDERS, units)
     return store.read(ORDERS)
 
 
@@ -137,10 +146,35 @@ def load_order_items(spark, folder: str) -> DataFrame:
 
     store = _fresh_store(spark, "order-items")
     z, units = _listing(spark, folder, ORDER_ITEMS)
-    load(store, z, ORDER_ITEMS, units)
+    create_then_merge(store, z, ORDER_ITEMS, units)
     return store.read(ORDER_ITEMS)
 
 
+def load_orders_strict(spark, folder: str) -> DataFrame:
+    """Load the accepted order files, rejecting null and empty keys before deduplication."""
+    from dockyard.specs import ORDERS
+
+    spec = ORDERS.with_policy(dedup_first=False, reject_empty=True)
+    store = _fresh_store(spark, "orders-strict")
+    z, units = _listing(spark, folder, spec)
+    create_then_merge(store, z, spec, units)
+    return store.read(spec)
+
+
+def reject_log(spark, folder: str) -> DataFrame:
+    """Every row the three loads reject, also written as JSON lines, with its position, reason and JSON record."""
+    from dockyard.plans.loads import reject_log as rejected
+    from dockyard.session import checkpoint_root
+    from dockyard.specs import ALL_SPECS
+
+    checkpoint_root(spark)
+    store = _fresh_store(spark, "reject-log")
+    rejects = rejected(spark, folder).checkpoint(eager=True)
+    for spec in ALL_SPECS:
+        store.write_rejects(rejects.filter(F.col("dataset") == spec.name), spec)
+    return rejects
+
+
 def replay_orders_load(spark, folder: str) -> DataFrame:
     """Load all accepted order files, then load them all again on top; the table must not change."""
     from dockyard.specs import ORDERS
@@ -171,7 +205,7 @@ def post_load_counts(spark, folder: str) -> DataFrame:
     from dockyard.specs import ALL_SPECS
 
     store = _load_all_stored(spark, folder, "post-load")
-    return store.table_counts(ALL_SPECS)
+    return store.record_counts(ALL_SPECS)
 
 
 def catalog_partitions(spark, folder: str) -> DataFrame:

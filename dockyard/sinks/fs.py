@@ -32,6 +32,13 @@ def child_dirs(path: str) -> list[str]:
     return [i.base_name for i in infos if i.type == pafs.FileType.Directory]
 
 
+def child_files(path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty if it does not exist)."""
+    fs, p = resolve(path)
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=False, allow_not_found=True))
+    return [i.base_name for i in infos if i.type == pafs.FileType.File]
+
+
 def delete_dir(path: str) -> None:
     """Delete a folder this library created (a staging folder or an emptied partition)."""
     fs, p = resolve(path)
@@ -50,6 +57,11 @@ def dir_sizes(path: str) -> dict[str, tuple[int, int]]:
     return out
 
 
+def make_dir(path: str) -> None:
+    fs, p = resolve(path)
+    fs.create_dir(p, recursive=True)
+
+
 def rename(src: str, dst: str) -> None:
     """Rename a folder (atomic on local and HDFS file systems)."""
     fs, s = resolve(src)

@@ -3,6 +3,7 @@
 Layout under a root folder::
 
     processed/<table>/            curated table (partitioned by date for orders, items)
+    processed/_<table>/           pointer: its last file names the folder now in force
     rejected/<dataset>/file_id=N/ rejected rows of file N as JSON lines
     audit/                        one row per processed file or event
     _staging/<table>/<id>/        new content of what one merge rewrites
@@ -37,6 +38,8 @@ SPARK_TYPES = {
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: Marks a staging folder as complete and lists the partitions that it replaces.
 STAGED = "_staged"
+#: Rejected rows of one file go to a task per so many rows of its sheets.
+REJECTS_PER_TASK = 100_000
 
 
 def stored_schema(spec: DatasetSpec) -> StructType:
@@ -56,7 +59,21 @@ class TableStore:
     database: str = "curated"
 
     def table_path(self, spec: DatasetSpec) -> str:
-        return f"{self.root}/processed/{spec.name}"
+        """The folder of the table's files: the one that its pointer names, if it has been laid out anew."""
+        layouts = sorted(name for name in fs.child_files(self._pointer(spec)) if name.isdigit())
+        name = fs.read_text(f"{self._pointer(spec)}/{layouts[-1]}") if layouts else spec.name
+        return f"{self.root}/processed/{name}"
+
+    def _pointer(self, spec: DatasetSpec) -> str:
+        return f"{self.root}/processed/_{spec.name}"
+
+    def _point_to(self, spec: DatasetSpec, name: str) -> None:
+        """Switch readers to another folder, in one step: a complete new pointer file appears."""
+        pointer = self._pointer(spec)
+        fs.make_dir(pointer)
+        last = max((int(old) for old in fs.child_files(pointer) if old.isdigit()), default=0)
+        fs.write_text(f"{pointer}/{name}.new", name)
+        fs.rename(f"{pointer}/{name}.new", f"{pointer}/{last + 1:09d}")
 
     def reject_path(self, spec: DatasetSpec) -> str:
         return f"{self.root}/rejected/{spec.reject_folder}"
@@ -83,27 +100,37 @@ class TableStore:
         does not repeat its rejects.  Fields are the read columns (null fields
         omitted) and ``rejection_reason``.
         """
-        rows = rejects.select("file_id", "sheet_index", "row_no", *spec.columns, "rejection_reason")
         # A file applied by several units rejects the same rows each time.
-        rows = rows.dropDuplicates(["file_id", "sheet_index", "row_no"])
-        (rows.repartition("file_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").json(self.reject_path(spec)))
+        rows = rejects.select("file_id", "sheet_index", "row_no", "record").dropDuplicates(["file_id", "sheet_index", "row_no"])
+        part = (F.col("row_no") / REJECTS_PER_TASK).cast("int")
+        self._write_lines(rows.repartition("file_id", "sheet_index", part).select("file_id", "record"), spec)
+
+    def _write_lines(self, lines: DataFrame, spec: DatasetSpec) -> None:
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id").text(self.reject_path(spec)))
 
     def read_rejects(self, spec: DatasetSpec) -> DataFrame:
-        path = self.reject_path(spec)
-        if not fs.exists(path):
-            return None
-        schema = "sheet_index int, row_no int, " + ", ".join(
-            f"{c} {SPARK_TYPES[spec.read_types[c]]}" for c in spec.columns
-        ) + ", rejection_reason string, file_id bigint"
-        return self.spark.read.schema(schema).json(path)
+        """The stored reject lines: file_id, folder (below the root) and record, the line itself."""
+        schema, path = "record string, file_id bigint", self.reject_path(spec)
+        lines = self.spark.read.schema(schema).text(path) if fs.exists(path) else self.spark.createDataFrame([], schema)
+        folder = F.concat(F.lit(f"rejected/{spec.reject_folder}/file_id="), F.col("file_id"))
+        return lines.filter("record != ''").select("file_id", folder.alias("folder"), "record")
+
+    def remove_rejects(self, spec: DatasetSpec, doomed) -> None:
+        """Rewrite the reject lines of the files that hold lines for which the condition ``doomed`` is true.
+
+        A file left without lines keeps one empty line, which readers skip.
+        """
+        lines = self.read_rejects(spec).withColumn("_doomed", F.coalesce(doomed, F.lit(False)))
+        files = lines.filter("_doomed").select("file_id").distinct()
+        left = files.join(lines.filter("not _doomed"), "file_id", "left").select("file_id", F.coalesce("record", F.lit("")).alias("record"))
+        self._write_lines(left.checkpoint(eager=True), spec)
 
     # -- create or merge ----------------------------------------------------
-    def merge(self, source: DataFrame, spec: DatasetSpec) -> list | None:
+    def merge(self, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None = None) -> list | None:
         """Upsert ``source`` (typed, unique non-null keys) into the table; create it if absent.
 
-        Returns the partition values the merge rewrote (None for an
+        Stored rows whose key is in ``removed`` (unique keys) go first.  Returns the partition values the merge rewrote (None for an
         unpartitioned table).
         """
         source = source.select(*spec.columns)
@@ -114,9 +141,9 @@ class TableStore:
                 return None
             return self.partition_values(spec)
         if spec.partition_by is None:
-            self._merge_whole(source, spec)
+            self._merge_whole(source, spec, removed)
             return None
-        return self._merge_partitions(source, spec)
+        return self._merge_partitions(source, spec, removed)
 
     def _writer(self, df: DataFrame, spec: DatasetSpec):
         """Writer laid out for the table: rows range-partitioned by (date, key), so a
@@ -155,26 +182,33 @@ class TableStore:
             if name not in written:
                 fs.delete_dir(f"{self.table_path(spec)}/{name}")
 
-    def _merge_whole(self, source: DataFrame, spec: DatasetSpec) -> None:
+    @staticmethod
+    def _merged(target: DataFrame, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None) -> DataFrame:
+        if removed is not None:
+            target = target.join(removed.select(spec.key), spec.key, "left_anti").select(*target.columns)
+        return upsert(target, source, spec.key)
+
+    def _merge_whole(self, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None) -> None:
         staging = self._staging(spec)
-        upsert(self.read(spec), source, spec.key).write.parquet(staging)
+        self._merged(self.read(spec), source, spec, removed).write.parquet(staging)
         fs.write_text(f"{staging}/{STAGED}", "")
         self._swap(spec, staging)
         fs.delete_dir(staging)
 
-    def _merge_partitions(self, source: DataFrame, spec: DatasetSpec) -> None:
+    def _merge_partitions(self, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None) -> list:
         part, key = spec.partition_by, spec.key
         target = self.read(spec)
-        # Dates touched: the source's, plus the current dates of the keys it updates.
+        # Dates touched: the source's, plus the current dates of the keys it updates or removes.
         # Only key and date of the target are read for this.
-        moved_from = target.select(key, part).join(source.select(key), key, "left_semi").select(part)
+        keys = source.select(key) if removed is None else source.select(key).union(removed.select(key))
+        moved_from = target.select(key, part).join(keys, key, "left_semi").select(part)
         touched = [r[0] for r in source.select(part).union(moved_from).distinct().collect()]
         in_touched = F.col(part).isin([d for d in touched if d is not None])
         if any(d is None for d in touched):
             in_touched = in_touched | F.col(part).isNull()
         affected = target.filter(in_touched)
         staging = self._staging(spec)
-        self._write_new(upsert(affected, source, key), spec, staging)
+        self._write_new(self._merged(affected, source, spec, removed), spec, staging)
         names = [f"{part}={NULL_PARTITION if d is None else d.isoformat()}" for d in touched]
         fs.write_text(f"{staging}/{STAGED}", "\n".join(names))
         self._swap(spec, staging)
@@ -201,10 +235,11 @@ class TableStore:
         Rows are spread over a partition's files by a hash of the key, and all
         rows of one (partition, file) go to one task, so a partition smaller
         than the target ends up as exactly one file.  The new layout is
-        written beside the table and swapped in by renaming folders; a reader
-        between the two renames finds no table (one writer assumed).  The
-        replaced layout is kept under ``processed/.<table>-replaced-<id>``.
-        Returns the number of files per partition folder.
+        written beside the table; then the table's pointer switches to it.  A
+        stop before that leaves the old layout in force, and a read begun
+        before it can finish, as the old files stay for a retention step to
+        remove.  A registered table must be registered again.  Returns the
+        number of files per partition folder.
         """
         part, key = spec.partition_by, spec.key
         path = self.table_path(spec)
@@ -218,12 +253,9 @@ class TableStore:
         spread = table.join(F.broadcast(files), table[part].eqNullSafe(files[part]), "left").drop(files[part])
         bucket = F.pmod(F.xxhash64(F.col(key)), F.coalesce(F.col("_files"), F.lit(1)))
         laid_out = spread.withColumn("_bucket", bucket).repartition(part, "_bucket").drop("_files", "_bucket")
-        fresh = f"{self.root}/processed/.{spec.name}-compacted-{uuid.uuid4().hex}"
-        laid_out.write.partitionBy(part).mode("overwrite").parquet(fresh)
-        old = f"{self.root}/processed/.{spec.name}-replaced-{uuid.uuid4().hex}"
-        fs.rename(path, old)
-        fs.rename(fresh, path)
-        # The replaced layout stays beside the table for a retention step to remove.
+        fresh = f"{spec.name}-{uuid.uuid4().hex}"
+        laid_out.write.partitionBy(part).parquet(f"{self.root}/processed/{fresh}")
+        self._point_to(spec, fresh)
         return plan
 
     # -- catalog ------------------------------------------------------------
@@ -255,3 +287,9 @@ class TableStore:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
+
+    def record_counts(self, specs) -> DataFrame:
+        """Count the registered tables, append the counts to the audit, and return them."""
+        path = f"{self.audit_path()}/table_counts/run={uuid.uuid4().hex}"
+        self.table_counts(specs).withColumn("counted_at", F.current_timestamp()).write.parquet(path)
+        return self.spark.read.parquet(path).select("table_name", "record_count")

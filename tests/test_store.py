@@ -64,8 +64,8 @@ def test_rejects_on_disk_match_reject_log(spark, odd):
         stored.load(st, z, spec, row_ops.listing_units(g, spec))
         on_disk = st.read_rejects(spec)
         expected = listing_plan(z, spec, g).rejects()
-        got = _rows(on_disk, ["file_id", "sheet_index", "row_no", "rejection_reason"])
-        want = _rows(expected, ["file_id", "sheet_index", "row_no", "rejection_reason"])
+        got = _rows(on_disk, ["file_id", "record"])
+        want = _rows(expected, ["file_id", "record"])
         assert got == want
 
 

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockyard.functions.keys import file_format, route_dataset
 from dockyard.sources.xlsx import read_workbook
 from dockyard.specs import DatasetSpec
 
@@ -66,14 +67,12 @@ def _decode(batches):
                     text = bytes(content).decode("utf-8-sig")
                     if not text.strip():
                         raise ValueError("empty file")
-                    rows = [(0, None, i, [c for c in r]) for i, r in enumerate(csv.reader(io.StringIO(text), quoting=csv.QUOTE_NOTNULL))]
-                    rows = [row for row in rows if row[3]]
+                    lines = csv.reader(io.StringIO(text, newline=""))
+                    # A blank line is no row; one of only commas is.
+                    rows = [(0, None, i, [cell or None for cell in line]) for i, line in enumerate(filter(None, lines))]
                 else:
                     rows = []
-                for sheet_index, name, row_no, cells in rows:
-                    if row_no and path.endswith(".xlsx") and not any(c not in (None, "") for c in cells):
-                        continue
-                    out.append((file_id, sheet_index, name, row_no, cells, None))
+                out.extend((file_id, *row, None) for row in rows)
             except Exception as exc:  # one unreadable file fails only itself
                 out.append((file_id, None, None, None, None, f"{type(exc).__name__}: {exc}"))
             if len(out) >= BATCH_ROWS:
@@ -158,14 +157,26 @@ def bind_cells(cells: DataFrame, sheets: DataFrame, spec: DatasetSpec) -> DataFr
     return rows.select("file_id", "sheet_index", "row_no", *bound, extras.alias("extras"))
 
 
-class ScannedZone:
-    """A landing zone read from the objects themselves instead of prepared tables."""
+class DeliveredZone:
+    """A landing zone made of whole files in a table: file_id, bucket, object_key, landed_at and content.
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._landed = list_objects(spark, self.root, prefix).checkpoint(eager=True)
-        self._cells = decode_files(spark, self.root, self._landed).checkpoint(eager=True)
+    Only files in a dataset's folder and of a known format are decoded.
+    """
+
+    def __init__(self, files: DataFrame):
+        from dockyard.session import checkpoint_root, ship_package
+
+        self.spark = files.sparkSession
+        checkpoint_root(self.spark)
+        ship_package(self.spark)
+        key = F.col("object_key")
+        self._landed = files.select(
+            "file_id", "bucket", "object_key", "landed_at", F.octet_length("content").cast("long").alias("size_bytes"),
+            F.md5("content").alias("etag")).checkpoint(eager=True)
+        readable = files.filter(route_dataset(key).isNotNull() & file_format(key).isNotNull())
+        # A few files a task, as a large workbook unfolds to many times its size.
+        spread = readable.select("file_id", key.alias("path"), "content").repartition("file_id")
+        self._cells = spread.mapInPandas(_decode, CELL_SCHEMA).checkpoint(eager=True)
 
     def landed_files(self) -> DataFrame:
         return self._landed.select("file_id", "bucket", "object_key", "landed_at", "size_bytes", "etag")
@@ -180,6 +191,16 @@ class ScannedZone:
     def rows(self, spec: DatasetSpec) -> DataFrame:
         return bind_cells(self._cells, self.file_sheets(), spec)
 
+
+class ScannedZone(DeliveredZone):
+    """A landing zone read from the objects themselves instead of prepared tables."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._landed = list_objects(spark, self.root, prefix).checkpoint(eager=True)
+        self._cells = decode_files(spark, self.root, self._landed).checkpoint(eager=True)
+
     def objects(self) -> DataFrame:
         """The listing with each object's full path."""
         return self._landed

@@ -5,8 +5,8 @@ order, ``xl/_rels/workbook.xml.rels`` maps them to their part, shared strings
 sit in ``xl/sharedStrings.xml`` and number formats in ``xl/styles.xml``.
 Only values are decoded -- shared and inline strings, numbers, booleans,
 cached formula results, and date serials (1900 and 1904 systems), rendered as
-text the way the loads expect: whole numbers without '.0', dates as
-yyyy-MM-dd, date-times as yyyy-MM-dd HH:mm:ss.  This runs inside Spark tasks,
+text the way the loads expect: numbers as the shortest decimal, dates as
+yyyy-MM-dd, or yyyy-MM-dd HH:mm:ss if their format shows hours.  This runs inside Spark tasks,
 one workbook at a time.
 """
 
@@ -16,6 +16,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 NS = {
@@ -25,6 +26,8 @@ NS = {
 }
 # Built-in number formats that display dates or times.
 DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+#: Those of them that show hours or other parts of a day.
+TIME_FORMAT_IDS = {18, 19, 20, 21, 22, 45, 46, 47}
 _DATE_CHARS = re.compile(r"[dmyhs]", re.IGNORECASE)
 _QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
@@ -41,34 +44,33 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles whose number format shows a date or time."""
+def _date_styles(z: zipfile.ZipFile) -> dict[int, bool]:
+    """Indexes of cell styles whose number format shows a date or time, and whether it shows hours."""
     if "xl/styles.xml" not in z.namelist():
-        return set()
+        return {}
     root = ET.fromstring(z.read("xl/styles.xml"))
     custom = {}
     for nf in root.iterfind("m:numFmts/m:numFmt", NS):
         code = _QUOTED.sub("", nf.get("formatCode", ""))
-        custom[int(nf.get("numFmtId"))] = bool(_DATE_CHARS.search(code))
-    styles = set()
+        if _DATE_CHARS.search(code):
+            custom[int(nf.get("numFmtId"))] = "h" in code.lower()
+    styles = {}
     for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", NS)):
         fid = int(xf.get("numFmtId", "0"))
-        if fid in DATE_FORMAT_IDS or custom.get(fid, False):
-            styles.add(i)
+        if fid in custom or fid in DATE_FORMAT_IDS:
+            styles[i] = custom.get(fid, fid in TIME_FORMAT_IDS)
     return styles
 
 
-def _render_number(text: str, is_date: bool, epoch: dt.datetime) -> str:
+def _render_number(text: str, shows_hours: bool | None, epoch: dt.datetime) -> str:
+    """A number as text; a date, with its time if the format shows hours, where ``shows_hours`` is not None."""
     value = float(text)
-    if is_date:
-        moment = epoch + dt.timedelta(days=value)
-        moment = moment.replace(microsecond=0) + dt.timedelta(seconds=round(moment.microsecond / 1e6))
-        if moment.time() == dt.time(0):
-            return moment.strftime("%Y-%m-%d")
-        return moment.strftime("%Y-%m-%d %H:%M:%S")
-    if value.is_integer() and abs(value) < 1e15:
+    if shows_hours is not None:
+        moment = epoch + dt.timedelta(seconds=round(value * 86400))
+        return moment.strftime("%Y-%m-%d %H:%M:%S" if shows_hours else "%Y-%m-%d")
+    if value.is_integer():
         return str(int(value))
-    return repr(value)
+    return format(Decimal(repr(value)), "f")
 
 
 def read_workbook(data: bytes):
@@ -90,7 +92,7 @@ def read_workbook(data: bytes):
     for sheet_index, sheet in enumerate(wb.iterfind("m:sheets/m:sheet", NS)):
         target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
         part = target if target.startswith("xl/") else f"xl/{target}"
-        first_row = None
+        first_row, last_row = None, 0
         for _, row in ET.iterparse(z.open(part)):
             if row.tag != f"{{{NS['m']}}}row":
                 continue
@@ -111,15 +113,15 @@ def read_workbook(data: bytes):
                 elif kind in ("str", "e"):
                     value = v.text
                 else:
-                    value = _render_number(v.text, int(c.get("s", "0")) in date_styles, epoch)
+                    value = _render_number(v.text, date_styles.get(int(c.get("s", "0"))), epoch)
                 cells[col] = value
-            row_no = int(row.get("r")) if row.get("r") else None
+            row_no = last_row = int(row.get("r") or last_row + 1)
             row.clear()
             width = max(cells) + 1 if cells else 0
             values = [cells.get(i) for i in range(width)]
             if first_row is None:
                 first_row = row_no
-            yield sheet_index, sheet.get("name"), (row_no - first_row) if row_no else None, values
+            yield sheet_index, sheet.get("name"), row_no - first_row, values
 
 
 def read_headers(source):

@@ -176,7 +176,8 @@ class TableStore:
             return
         written = set(fs.child_dirs(staging))
         if written:
-            (self._writer(staged, spec).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Staged files are laid out already; reading them back in place needs no shuffle.
+            (staged.write.partitionBy(spec.partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .parquet(self.table_path(spec)))
         for name in fs.read_text(f"{staging}/{STAGED}").splitlines():
             if name not in written:

@@ -12,8 +12,9 @@ import tempfile
 import pytest
 
 from dockyard.plans.curate import gated, listing_plan
+from dockyard.plans.ingest import delivered_zone
 from dockyard.sources.files import ScannedZone
-from dockyard.sources.xlsx import read_workbook
+from dockyard.sources.xlsx import _render_number, read_workbook
 from dockyard.specs import ORDERS, PRODUCTS
 from tests.workbooks import write_workbook
 
@@ -102,3 +103,22 @@ def test_header_probe_reads_heads_only(spark, landing):
     assert probed["raw/products/zero.csv"] == [(None, None, True)]
     assert probed["raw/orders/corrupt.xlsx"] == [(None, None, True)]
     assert sorted(probed["raw/orders/two_sheets.xlsx"])[1][1] == ["order_num", "order_id", "user_id", "order_timestamp", "date"]
+
+
+def test_delivered_csv_keeps_comma_lines_and_skips_blank_ones(spark):
+    text = "\ufeffPRODUCT_ID,department_id,department,product_name\r\n1,2,dairy,milk\r\n\r\n,,,\r\n3\r\n"
+    landed = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+    files = [(1, "raw/products/a.csv", landed, text.encode()), (2, "raw/orders/bad.xlsx", landed, b"no workbook")]
+    z = delivered_zone(spark.createDataFrame(files, "object_id long, object_key string, landed_at timestamp, content binary"))
+    assert {row.file_id: row.verdict for row in gated(z).collect()} == {1: "valid", 2: "processing_error"}
+    plan = listing_plan(z, PRODUCTS)
+    assert [(row.row_no, row.product_id) for row in plan.bound.orderBy("row_no").collect()] == [(1, "1"), (2, None), (3, "3")]
+    counts = plan.counts().first()
+    assert (counts.rows_read, counts.rows_rejected, counts.rows_loaded) == (3, 1, 2)
+
+
+def test_dates_follow_their_cell_format():
+    midnight = dt.datetime(1899, 12, 30)
+    assert _render_number("45748", True, midnight) == "2025-04-01 00:00:00"
+    assert _render_number("45748.4999999", False, midnight) == "2025-04-01"
+    assert [_render_number(text, None, midnight) for text in ("7.0", "0.00001", "52.10")] == ["7", "0.00001", "52.1"]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 from collections.abc import Iterator
 from operator import itemgetter
@@ -84,10 +85,17 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def load_encoder(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of about 50,000 tokens, from its file of ranks."""
+    """The byte-level vocabulary of about 50,000 tokens: its file of ranks, and the added tokens of its JSON file."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text; an added token that stands in it is one id."""
+    return encoder.encode_to_numpy(text, allowed_special="all")
 
 
 class _Packer:
@@ -101,7 +109,7 @@ class _Packer:
         self.pieces: list[tuple] = []
 
     def add(self, doc_id, text: str | None) -> None:
-        ids = np.append(self.encoder.encode_to_numpy(text or "", disallowed_special=()), self.end_id).astype("<u4")
+        ids = np.append(token_ids(self.encoder, text or ""), self.end_id).astype("<u4")
         whole = len(ids) - len(ids) % self.capacity
         for start in range(0, whole, self.capacity):
             self._place([(doc_id, start, ids[start : start + self.capacity], len(ids))])

@@ -103,24 +103,28 @@ def test_empty_tables(spark):
 
 
 def reference_tokenizer() -> Tokenizer:
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 TOKENIZERS = {}
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(list(" \n\t'sé日0a")), max_size=60))
+@given(
+    st.lists(
+        st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(list(" \n\t'sé日0a")), max_size=60), min_size=1, max_size=3
+    ).map("<|endoftext|>".join)
+)
 def test_both_tokenizers_agree(text):
     if not TOKENIZERS:
         TOKENIZERS.update(fast=packing.load_encoder(os.environ["TOKENIZER_DIR"]), reference=reference_tokenizer())
-    assert TOKENIZERS["fast"].encode_ordinary(text) == TOKENIZERS["reference"].encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(TOKENIZERS["fast"], text).tolist() == TOKENIZERS["reference"].encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_hold_every_token_once(spark):
     rows = made_up_texts(5, 400)
+    # Made up for the test: texts that quote the vocabulary's added token.
+    rows += [(None, text, None, None, None) for text in ("one<|endoftext|>two <|endoftext|>", "<|endoftext|>" * 3000)]
     rows = [(at, *row[1:]) for at, row in enumerate(rows)]
     pieces = packing.pack_documents(spark.createDataFrame(rows, DOCS).coalesce(1)).withColumn("crc", F.crc32("ids")).collect()
     tokenizer, by_doc, by_sequence = reference_tokenizer(), defaultdict(list), defaultdict(list)

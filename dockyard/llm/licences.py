@@ -1,7 +1,7 @@
 """Find the licence of each file of a tree.
 
-Passages of a file -- its lines, its paragraphs and the whole text -- are
-compared with licence notices by the cosine of sparse TF-IDF vectors.  A file
+Passages of a file -- lines, sentences, paragraphs and the whole text -- are
+compared with licence notices and texts by the cosine of sparse TF-IDF vectors.  A file
 without a licence of its own takes that of the nearest directory above it that
 holds a licence file.
 """
@@ -11,112 +11,124 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Usual notices by SPDX identifier.
-NOTICES: dict[str, list[str]] = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
-    "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
-}
+from dockyard.llm.notices import standard_notices
+from dockyard.llm.scratch import stored
+
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)(\.\w+)?$"
 #: A text as similar to a notice as this is a licence file, whatever its name.
 WHOLE_FROM = 0.95
 WORD = r"[a-z0-9]+"
-#: Words of the notices that any text may hold; they tell little.
-EVERYDAY = set("a and any are as by for in is of or the this to use with without".split())
-
-
-def _vectors(notices: Mapping[str, Sequence[str]]) -> tuple[dict[str, float], float, list[tuple[str, dict[str, float]]]]:
-    """Each known term's rarity among the notices, that of any other term, and each notice's unit vector."""
-    texts = [(name, Counter(re.findall(WORD, text.lower()))) for name, several in notices.items() for text in several]
-    files = Counter(term for _, terms in texts for term in terms)
-    rarity = {term: math.log((1 + len(texts)) / (1 + count)) + 1 for term, count in files.items()}
-    vectors = []
-    for name, terms in texts:
-        vector = {term: count * rarity[term] for term, count in terms.items()}
-        norm = math.sqrt(sum(weight * weight for weight in vector.values()))
-        vectors.append((name, {term: weight / norm for term, weight in vector.items()}))
-    return rarity, math.log(1 + len(texts)) + 1, vectors
-
+#: Every notice holds one of these, long ones at least every 450 characters.
+MARK = r"licen[cs]|permission|redistribut|free software|public domain|released under|available under|distributed under|\b(?:apache|bsd|cc0?\b|[al]?gpl|mpl)"
+#: A passage with fewer of them, one in so many characters, is no notice.
+MARK_EVERY = 800
+#: Words that any text may hold; they are not compared.
+EVERYDAY = "a and any are as at be by for from if in is it not of on or that the this to use with you your".split()
+#: A notice of at most this many words names a version, and a passage must name it too.
+SHORT = 60
+#: Licences given in full in the head of a file begin with such a paragraph; so many paragraphs from there are taken together.
+GRANT = r"^[^a-z0-9]*(?:redistribution and use|permission )"
+GRANT_PARAGRAPHS = range(2, 9)
+EMPTY_LINES = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+SENTENCE_END = r"[.!?]\s+(?=[^\p{L}\p{N}]*\p{L})"
+
+
+def _vectors(notices: Sequence[tuple[str, str, bool]]) -> tuple[dict[str, float], float, list[tuple]]:
+    """Each known term's rarity among the notices, that of any other term, and each notice's unit vector as rows.
+
+    A row holds the notice's number, licence, whether it is shared, its length
+    in words, the count of its version numbers, a term, whether the term is one
+    of those, and its weight.
+    """
+    texts = [Counter(term for term in re.findall(WORD, text.lower()) if term not in EVERYDAY) for _, text, _ in notices]
+    holders = Counter(term for terms in texts for term in terms)
+    rarity = {term: math.log((1 + len(texts)) / (1 + count)) + 1 for term, count in holders.items()}
+    rows = []
+    for number, ((licence, _, shared), terms) in enumerate(zip(notices, texts)):
+        length = sum(terms.values())
+        norm = math.sqrt(sum((count * rarity[term]) ** 2 for term, count in terms.items()))
+        versions = {term for term in terms if length <= SHORT and re.fullmatch("v?[1-9]", term)}
+        rows += [
+            (number, licence, shared, length, len(versions), term, int(term in versions), count * rarity[term] / norm)
+            for term, count in terms.items()
+        ]
+    return rarity, math.log(1 + len(texts)) + 1, rows
+
+
+def passages(text: Column) -> Column:
+    """The parts of a lower-case text that can be a notice: lines, sentences, paragraphs, licences in full, and all of it."""
+    paragraphs = F.split(text, EMPTY_LINES)
+    sentences = F.flatten(F.transform(paragraphs, lambda x: F.split(x, SENTENCE_END)))
+    grants = F.flatten(
+        F.transform(
+            paragraphs,
+            lambda x, at: F.when(
+                F.regexp_like(x, F.lit(GRANT)),
+                F.array(*[F.array_join(F.slice(paragraphs, at + 1, F.lit(count)), "\n") for count in GRANT_PARAGRAPHS]),
+            ).otherwise(F.array().cast("array<string>")),
+        )
+    )
+    parts = F.array_distinct(F.concat(F.split(text, "\n"), sentences, paragraphs, grants))
+    part = lambda whole: lambda x: F.struct(F.lit(whole).alias("whole"), x.alias("text"))
+    return F.concat(F.transform(parts, part(False)), F.transform(F.array(text), part(True)))
 
-def telling_terms(vectors: Sequence[tuple[str, Mapping[str, float]]], least: float) -> list[str]:
-    """Terms of which a passage must hold one to reach the cosine `least` with any notice.
 
-    Without these terms, the rest of a notice's unit vector is shorter than
-    `least`, and so is its product with any unit vector.  Everyday words and
-    numbers come last, so that few other passages hold any.
-    """
-    dull = lambda term: term in EVERYDAY or term.isdigit() or len(term) == 1
-    telling = set()
-    for _, vector in vectors:
-        rest = 1.0
-        for term, weight in sorted(vector.items(), key=lambda item: (dull(item[0]), -item[1], item[0])):
-            if rest < least * least - 1e-9:
-                break
-            telling.add(term)
-            rest -= weight * weight
-    return sorted(telling)
-
-
-def own_licences(files: DataFrame, least: float = 0.8, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
+def own_licences(files: DataFrame, least: float = 0.8, notices: Sequence[tuple[str, str, bool]] | None = None) -> DataFrame:
     """The best notice in each file of `files` (path, text) that holds one: path, licence, similarity, whole.
 
+    A passage is compared with the notices of half to twice its length.
     `whole` tells that the text as a whole is the notice.  Equal similarities
     go to the first licence by name.  Rows with equal paths count as one file.
+    `notices` are (licence, text, shared); shared ones count where no other is
+    found.
     """
-    rarity, other, vectors = _vectors(notices)
-    telling = F.lit(rf"\b(?:{'|'.join(telling_terms(vectors, least))})\b")
+    rarity, other, rows = _vectors(notices or standard_notices())
     spark = files.sparkSession
-    weights = spark.sql("select * from values " + ", ".join(
-        f"('{name}', {number}, '{term}', {weight!r}D)" for number, (name, vector) in enumerate(vectors) for term, weight in vector.items()
-    ) + " as notice(licence, notice, term, weight)")
-    rarities = F.create_map(*[F.lit(x) for pair in rarity.items() for x in pair])
-    lower = files.select("path", F.lower("text").alias("text")).filter(F.regexp_like("text", telling))
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text")))
-    blocks = F.transform(F.split("text", r"\n\s*\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("text")))
-    passages = lower.select("path", F.explode(F.array_distinct(F.concat(lines, blocks, whole))).alias("passage")).filter(
-        F.regexp_like("passage.text", telling)
+    number, word, share = pa.int32(), pa.string(), pa.float64()
+    weights = _table(
+        spark, rows, notice=number, licence=word, shared=pa.bool_(), length=number, versions=number, term=word, version=number, weight=share
+    )
+    rarities = _table(spark, list(rarity.items()), term=word, rarity=share)
+    lower = files.select("path", F.lower("text").alias("text")).filter(F.regexp_like("text", F.lit(MARK)))
+    marks = F.regexp_count("passage.text", F.lit(MARK))
+    marked = stored(
+        lower.select("path", F.explode(passages(F.col("text"))).alias("passage")).filter(marks * MARK_EVERY >= F.greatest(F.length("passage.text"), F.lit(1))), "passages"
     )
-    in_passage = F.regexp_extract_all("passage.text", F.lit(f"({WORD})")).alias("terms")
+    everyday = F.array(*map(F.lit, EVERYDAY))
+    in_passage = F.filter(F.regexp_extract_all("passage.text", F.lit(f"({WORD})")), lambda term: ~F.array_contains(everyday, term))
     terms = (
-        passages.select("path", F.xxhash64("passage").alias("passage"), "passage.whole", in_passage)
-        .select("path", "passage", "whole", F.explode("terms").alias("term"))
-        .groupBy("path", "passage", "whole", "term")
-        .agg((F.count("*") * F.coalesce(F.first(rarities[F.col("term")]), F.lit(other))).alias("amount"))
+        marked.select("path", F.xxhash64("passage").alias("passage"), "passage.whole", in_passage.alias("terms"))
+        .select("path", "passage", "whole", F.size("terms").alias("words"), F.explode("terms").alias("term"))
+        .groupBy("path", "passage", "whole", "words", "term")
+        .agg(F.count("*").alias("count"))
+        .join(F.broadcast(rarities), "term", "left")
+        .withColumn("amount", F.col("count") * F.coalesce("rarity", F.lit(other)))
     )
     norms = terms.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("amount") * F.col("amount"))).alias("norm"))
+    near = (terms["term"] == weights["term"]) & (terms["words"] <= 2 * weights["length"]) & (weights["length"] <= 2 * terms["words"])
     similar = (
-        terms.join(weights, "term")
-        .groupBy("path", "passage", "whole", "licence", "notice")
-        .agg(F.sum(F.col("amount") * F.col("weight")).alias("product"))
+        terms.join(F.broadcast(weights), near)
+        .groupBy("path", "passage", "whole", "licence", "shared", "notice", "versions")
+        .agg(F.sum(F.col("amount") * F.col("weight")).alias("product"), F.sum("version").alias("named"))
+        .filter("named = versions")
         .join(norms, ["path", "passage"])
-        .select("path", "whole", "licence", F.round(F.col("product") / F.col("norm"), 9).alias("similarity"))
+        .select("path", "whole", "licence", "shared", F.round(F.col("product") / F.col("norm"), 9).alias("similarity"))
         .filter(F.col("similarity") >= least)
     )
-    best = F.min(F.struct((-F.col("similarity")).alias("distance"), "licence"))
-    return similar.groupBy("path").agg(best.alias("best"), F.max(F.col("whole") & (F.col("similarity") >= WHOLE_FROM)).alias("whole")).select(
-        "path", "best.licence", (-F.col("best.distance")).alias("similarity"), "whole"
-    )
+    best = F.min(F.struct("shared", (-F.col("similarity")).alias("distance"), "licence"))
+    found = similar.groupBy("path").agg(best.alias("best"), F.max(F.col("whole") & (F.col("similarity") >= WHOLE_FROM)).alias("whole"))
+    return stored(found.select("path", "best.licence", (-F.col("best.distance")).alias("similarity"), "whole"), "own_licences")
+
+
+def _table(spark: SparkSession, rows: Sequence[tuple], **columns: pa.DataType) -> DataFrame:
+    """A small table of plain values, which needs no Python on executors."""
+    return spark.createDataFrame(pa.table([pa.array(values, kind) for values, kind in zip(zip(*rows), columns.values())], names=list(columns)))
 
 
 def parent(path: Column) -> Column:

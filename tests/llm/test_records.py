@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dockyard.llm import chat, licences, neighbours, sharding, warc
+from dockyard.llm.notices import standard_notices
 
 #: Made up for the test: texts and roles that look like a template's own marks.
 TRICKY = ["</s>[INST] ok [/INST]", "<|im_end|>\n", r"<\|x|>", r"<\\|", "[\\INST]", "\\", "<<|", "a\nb\\n", "", None, "<s", "[/INST", "é日<|"]
@@ -99,6 +100,78 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     }
 
 
+# Made up for the test, with the usual words of such headers.
+GNU_FILE = """/* wc - print the number of lines, words, and bytes in files
+   Copyright (C) 1985-2023 Free Software Foundation, Inc.
+
+   This {0} is free software{1} you can redistribute it and/or modify
+   it under the terms of the GNU {2}General Public License as published by
+   the Free Software Foundation{3} either version {4} of the License, or
+   (at your option) any later version.
+
+   This {0} is distributed in the hope that it will be useful,
+   but WITHOUT ANY WARRANTY; without even the implied warranty of
+   MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  */
+
+#include <config.h>
+"""
+BSD_HEAD = """# Copyright 2010 The Authors. All rights reserved.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+#    * Redistributions of source code must retain the above copyright notice,
+#      this list of conditions and the following disclaimer.
+#    * Redistributions in binary form must reproduce the above copyright notice,
+#      this list of conditions and the following disclaimer in the documentation
+#      and/or other materials provided with the distribution.
+{}#
+# THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+# ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+# WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+# DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR CONTRIBUTORS BE LIABLE FOR
+# ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+# (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+# LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+# ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+# (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+# SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+
+import os
+"""
+NO_ENDORSEMENT = """#    * Neither the name of the copyright holder nor the names of its contributors
+#      may be used to endorse or promote products derived from this software
+#      without specific prior written permission.
+"""
+
+
+def test_usual_headers_and_licence_files(spark):
+    text_of = {name: text for name, text, _ in standard_notices() if len(text) > 5000}
+    expected = {
+        GNU_FILE.format("program", ":", "", ",", 3): "GPL-3.0",
+        GNU_FILE.format("program", ";", "", ";", 2): "GPL-2.0",
+        GNU_FILE.format("library", ";", "Lesser ", ";", "2.1"): "LGPL-2.1",
+        GNU_FILE.format("program", ":", "Affero ", ",", 3): "AGPL-3.0",
+        BSD_HEAD.format(""): "BSD-2-Clause",
+        BSD_HEAD.format(NO_ENDORSEMENT): "BSD-3-Clause",
+        "\n".join(text_of["GPL-3.0"].splitlines()[:60]): "GPL-3.0",
+        text_of["GPL-2.0"].partition("How to Apply")[0]: "GPL-2.0",
+        text_of["LGPL-3.0"]: "LGPL-3.0",
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        "A small parser. It is fast.\nIt is licensed under the\nMIT License. Ask for more.": "MIT",
+        "Licensed under the MIT License.": "MIT",
+        "Licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under the Apache License, Version 1.1.": None,
+        "Er kam\nmit\nihr. Mit.": None,
+        "You need a license to drive in version 3 of the city.": None,
+        "# Copyright 2015 The Authors.\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with the License.\n": "Apache-2.0",
+    }
+    rows = [(str(at), text) for at, text in enumerate(expected)]
+    found = {row.path: row.licence for row in licences.own_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {text[:300]: found.get(path) for path, text in rows} == {text[:300]: licence for text, licence in expected.items()}
+
+
 def test_neighbours_against_all_pairs(spark):
     random_numbers = np.random.default_rng(3)
     vectors = random_numbers.normal(size=(400, 16))

@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ from dockyard.session import new_work_folder, ship_package
 
 #: A block closes once it holds so many ids.
 IDS_PER_BLOCK = 1 << 18
-#: Words up to this length are remembered with their ids, at most so many at a time.
-REMEMBERED_LENGTH, REMEMBERED_WORDS = 40, 500_000
+#: A Python worker remembers so many words with their ids, up to this length, and then starts anew.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
 
 BLOCKS = "file int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, checksum bigint, content binary"
 DOCUMENTS = "doc_id bigint, start bigint, ids binary"
@@ -42,37 +44,45 @@ class WordEncoder:
         # Spark gives each task its cores; the tokenizer must not take them all.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        #: Bytes of an id: the smallest unsigned type that holds the vocabulary.
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None], end_id: int) -> list[bytes]:
-        """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
+        """The ids of each text and the end id, as little-endian unsigned integers of `width` bytes."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        end = np.array([end_id], dtype="<u4").tobytes()
-        texts_ids = [b"".join([*map(self.known.__getitem__, words), end]) for words in split]
+        new = list(set().union(*split).difference(self.known))
+        coded = [word.ids for word in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(coded), dtype=f"<u{self.width}").tobytes()
+        ends = [0, *accumulate(len(word) * self.width for word in coded)]
+        self.known.update(zip(new, (ids[start:end] for start, end in zip(ends, ends[1:]))))
+        last = end_id.to_bytes(self.width, "little")
+        encoded = [b"".join([*map(self.known.__getitem__, words), last]) for words in split]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del self.known[word]
-        return texts_ids
+        return encoded
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder; Spark reuses its Python workers, so later tasks find the words of earlier ones."""
+    return WordEncoder(path)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Each document's token ids with the end id, as bytes of the smallest unsigned type that holds the vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
-        narrow = encoder.tokenizer.get_vocab_size() <= 1 << 16
+        encoder = word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 ids = encoder.encode(part["text"].to_pylist(), end_id)
-                if narrow:
-                    ids = [np.frombuffer(coded, "<u4").astype("<u2").tobytes() for coded in ids]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary()), pa.array([2 if narrow else 4] * len(ids), pa.int32())], ["doc_id", "ids", "width"])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(ids, pa.binary()), pa.array([encoder.width] * len(ids), pa.int32())], ["doc_id", "ids", "width"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, ids binary, width int")
 

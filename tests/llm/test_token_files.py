@@ -51,7 +51,7 @@ def encoder():
 def test_words_encode_like_whole_texts(tokenizer, encoder, text):
     for given_text in (text, f"It's <|endoftext|> {text}<|startoftext|>"):
         expected = tokenizer.encode(given_text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode([given_text], 2)[0], "<u4").tolist() == [*expected, 2]
+        assert np.frombuffer(encoder.encode([given_text], 2)[0], "<u2").tolist() == [*expected, 2]
 
 
 def test_documents_round_trip(spark, tokenizer):

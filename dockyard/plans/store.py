@@ -10,6 +10,9 @@ one at a time; ``commit_every`` bounds how many units share a commit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +31,23 @@ from dockyard.specs import DatasetSpec
 
 COUNT_COLUMNS = ("unit", "file_id", "rows_read", "rows_rejected", "duplicates_dropped",
                  "rows_loaded", "keys_inserted", "keys_updated")
+_COUNTS = "unit string, " + ", ".join(f"{name} bigint" for name in COUNT_COLUMNS[1:])
+
+
+class FailedUnits(Exception):
+    """A load stopped because of single units; ``errors`` has a message for each."""
+
+    def __init__(self, errors: dict[str, str]):
+        super().__init__("; ".join(f"{unit}: {error}" for unit, error in errors.items()))
+        self.errors = errors
 
 
 def _commit(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: DataFrame,
-            touched: list | None = None) -> DataFrame:
+            before_merge: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Load one commit's units; returns per-unit counts (checkpointed).
 
-    The partition values the merge rewrote are appended to ``touched``.
+    ``before_merge`` is called with the units once their rejects are stored; it
+    may raise :class:`FailedUnits`.
     """
     from dockyard.session import checkpoint_root
 
@@ -56,14 +69,14 @@ def _commit(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: Data
         # The counts compare with the table as it was; fix them before it changes.
         counts = counts.checkpoint(eager=True)
         store.write_rejects(row_ops.rejected_rows(plan.bound, surv, spec), spec)
+        if before_merge is not None:
+            before_merge(units)
         # The merge reads its source more than once (touched dates, rewrite).
         latest = row_ops.typed(row_ops.latest_per_key(row_ops.loaded_rows(surv), spec), spec).persist()
         try:
-            rewritten = store.merge(latest, spec)
+            store.merge(latest, spec)
         finally:
             latest.unpersist()
-        if touched is not None and rewritten:
-            touched.extend(rewritten)
         return counts
     finally:
         surv.unpersist()
@@ -78,8 +91,7 @@ def create_then_merge(store: TableStore, zone: LandingZone, spec: DatasetSpec, u
     return _commit(store, zone, spec, units.filter(is_first)).unionByName(_commit(store, zone, spec, units.filter(~is_first)))
 
 
-def load(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: DataFrame,
-         commit_every: int | None = None, touched: list | None = None) -> DataFrame:
+def load(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: DataFrame, commit_every: int | None = None) -> DataFrame:
     """Apply ``units`` to ``spec``'s stored table; per-unit counts.
 
     With ``commit_every`` the units are committed in groups of that many, in
@@ -88,18 +100,57 @@ def load(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: DataFra
     depend on the grouping.
     """
     if commit_every is None:
-        return _commit(store, zone, spec, units, touched)
-    order = [r["unit"] for r in units.select("unit", "unit_order").orderBy("unit_order").collect()]
-    results = []
-    for i in range(0, len(order), commit_every):
-        chunk = units.filter(F.col("unit").isin(order[i:i + commit_every]))
-        results.append(_commit(store, zone, spec, chunk, touched))
-    if not results:
-        return _commit(store, zone, spec, units, touched)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        return _commit(store, zone, spec, units)
+    order = _in_order(units)
+    chunks = [order[i : i + commit_every] for i in range(0, len(order), commit_every)] or [[]]
+    return reduce(DataFrame.unionByName, [_commit(store, zone, spec, units.filter(F.col("unit").isin(chunk))) for chunk in chunks])
+
+
+def _in_order(units: DataFrame) -> list[str]:
+    return [row["unit"] for row in units.select("unit", "unit_order").orderBy("unit_order").collect()]
+
+
+def load_isolated(store: TableStore, zone: LandingZone, spec: DatasetSpec, units: DataFrame,
+                  before_merge: Callable[[DataFrame], None] | None = None, most_failures: int = 20) -> DataFrame:
+    """Like :func:`load`, but a unit that fails does not keep the others from loading.
+
+    Returns the counts with ``error``: null for loaded units; failed ones have
+    no counts.  All units are tried in one commit.  If it fails, the units that
+    the error names are left out; if it names none, each half is tried on its
+    own, in order, until the failing units stand alone.  Nothing of a failed
+    commit is in the table, and rejects are stored once however often a file is
+    tried.  After ``most_failures`` failed units the last error is raised, as
+    the fault is then hardly theirs.
+    """
+    failed: dict[str, str] = {}
+    loaded: list[DataFrame] = []
+
+    def attempt(part: DataFrame, order: list[str] | None) -> None:
+        try:
+            loaded.append(_commit(store, zone, spec, part, before_merge))
+            return
+        except FailedUnits as error:
+            failed.update(error.errors)
+            rest = [part.filter(~F.col("unit").isin(list(error.errors)))]
+            last, order = error, None
+        except Exception as error:  # whatever stops a load is recorded for the file that causes it
+            order = _in_order(part) if order is None else order
+            if not order:
+                raise
+            if len(order) == 1:
+                failed[order[0]] = f"{type(error).__name__}: {error}"
+            half = len(order) // 2
+            halves = [order[:half], order[half:]] if half else []
+            rest, last = [part.filter(F.col("unit").isin(units_of_half)) for units_of_half in halves], error
+        if len(failed) > most_failures:
+            raise last
+        for smaller in rest:
+            attempt(smaller, None)
+
+    attempt(units, None)
+    errors = store.spark.createDataFrame(list(failed.items()), "unit string, error string")
+    counts = reduce(DataFrame.unionByName, loaded, store.spark.createDataFrame([], _COUNTS)).withColumn("error", F.lit(None).cast("string"))
+    return counts.unionByName(units.join(F.broadcast(errors), "unit").select("unit", "file_id", "error"), allowMissingColumns=True)
 
 
 # Jobs over a landing zone that write into a fresh curated zone.

@@ -39,22 +39,55 @@ def child_files(path: str) -> list[str]:
     return [i.base_name for i in infos if i.type == pafs.FileType.File]
 
 
+def child_file_times(path: str) -> dict[str, float]:
+    """Names of the files directly under ``path``, with the time of their last change in seconds."""
+    fs, p = resolve(path)
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=False, allow_not_found=True))
+    return {i.base_name: i.mtime_ns / 1e9 for i in infos if i.type == pafs.FileType.File}
+
+
+#: Files and folders that this run has made; no others are ever removed.
+_made: set[str] = set()
+
+
+def claim(path: str) -> None:
+    """Note that this run makes the file or folder at ``path``, a name that no one else uses."""
+    _made.add(path)
+
+
+def is_own(path: str) -> bool:
+    """Whether this run made ``path`` or a folder above it."""
+    while path:
+        if path in _made:
+            return True
+        path = path.rpartition("/")[0]
+    return False
+
+
 def delete_dir(path: str) -> None:
-    """Delete a folder this library created (a staging folder or an emptied partition)."""
+    """Delete a folder that this run made."""
+    if not is_own(path):
+        raise PermissionError(f"not made by this run: {path}")
     fs, p = resolve(path)
     if fs.get_file_info(p).type != pafs.FileType.NotFound:
         fs.delete_dir(p)
 
 
-def dir_sizes(path: str) -> dict[str, tuple[int, int]]:
-    """For each folder directly under ``path``: (total bytes, data files) of the files in it."""
+def delete_file(path: str) -> None:
+    """Delete a file that this run made."""
+    if not is_own(path):
+        raise PermissionError(f"not made by this run: {path}")
+    fs, p = resolve(path)
+    if fs.get_file_info(p).type != pafs.FileType.NotFound:
+        fs.delete_file(p)
+
+
+def folder_size(path: str) -> tuple[int, int]:
+    """Total bytes and number of the data files in a folder."""
     fs, p = resolve(path)
-    out = {}
-    for name in child_dirs(path):
-        infos = fs.get_file_info(pafs.FileSelector(f"{p}/{name}", recursive=True))
-        files = [i for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))]
-        out[name] = (sum(i.size for i in files), len(files))
-    return out
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=True))
+    files = [i for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))]
+    return sum(i.size for i in files), len(files)
 
 
 def make_dir(path: str) -> None:

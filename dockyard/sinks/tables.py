@@ -2,25 +2,22 @@
 
 Layout under a root folder::
 
-    processed/<table>/            curated table (partitioned by date for orders, items)
-    processed/_<table>/           pointer: its last file names the folder now in force
+    processed/<table>/write=<id>/ rows of one write (partitioned by date for orders, items)
+    processed/_<table>/           pointer: its last file names each partition's write in force
     rejected/<dataset>/file_id=N/ rejected rows of file N as JSON lines
     audit/                        one row per processed file or event
-    _staging/<table>/<id>/        new content of what one merge rewrites
+    _work/<id>/                   short-lived copies
 
-A merge rewrites only the partitions it touches: the source's dates plus the
+A merge writes only the partitions it touches: the source's dates plus the
 current dates of the keys it updates (a key whose date changes leaves its old
-partition).  The new content of those partitions is written to a staging
-folder first -- a plan may not overwrite the files it reads -- then swapped in
-with a dynamic partition overwrite; partitions left empty are removed.  Staged
-content goes only after the swap, so the next merge finishes one that was
-interrupted.  This assumes one writer per table; a reader can see a swap half
-done.
+partition).  See :mod:`dockyard.sinks.layouts` for how they come into force.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +26,7 @@ from pyspark.sql.types import StructField, StructType
 
 from dockyard.operators.upsert import upsert
 from dockyard.sinks import fs
+from dockyard.sinks.layouts import WHOLE, Layout
 from dockyard.specs import DatasetSpec
 
 SPARK_TYPES = {
@@ -36,8 +34,8 @@ SPARK_TYPES = {
     "timestamp": "timestamp", "date": "date",
 }
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-#: Marks a staging folder as complete and lists the partitions that it replaces.
-STAGED = "_staged"
+#: Partitions are added to the catalog in statements of so many.
+PARTITIONS_PER_STATEMENT = 500
 #: Rejected rows of one file go to a task per so many rows of its sheets.
 REJECTS_PER_TASK = 100_000
 
@@ -58,22 +56,8 @@ class TableStore:
     root: str
     database: str = "curated"
 
-    def table_path(self, spec: DatasetSpec) -> str:
-        """The folder of the table's files: the one that its pointer names, if it has been laid out anew."""
-        layouts = sorted(name for name in fs.child_files(self._pointer(spec)) if name.isdigit())
-        name = fs.read_text(f"{self._pointer(spec)}/{layouts[-1]}") if layouts else spec.name
-        return f"{self.root}/processed/{name}"
-
-    def _pointer(self, spec: DatasetSpec) -> str:
-        return f"{self.root}/processed/_{spec.name}"
-
-    def _point_to(self, spec: DatasetSpec, name: str) -> None:
-        """Switch readers to another folder, in one step: a complete new pointer file appears."""
-        pointer = self._pointer(spec)
-        fs.make_dir(pointer)
-        last = max((int(old) for old in fs.child_files(pointer) if old.isdigit()), default=0)
-        fs.write_text(f"{pointer}/{name}.new", name)
-        fs.rename(f"{pointer}/{name}.new", f"{pointer}/{last + 1:09d}")
+    def layout(self, spec: DatasetSpec) -> Layout:
+        return Layout(f"{self.root}/processed/{spec.name}")
 
     def reject_path(self, spec: DatasetSpec) -> str:
         return f"{self.root}/rejected/{spec.reject_folder}"
@@ -82,15 +66,21 @@ class TableStore:
         return f"{self.root}/audit"
 
     def exists(self, spec: DatasetSpec) -> bool:
-        return fs.exists(self.table_path(spec))
+        return self.layout(spec).current().number > 0
 
     def read(self, spec: DatasetSpec) -> DataFrame:
-        """The stored table with its declared schema; empty when not created yet."""
-        schema = stored_schema(spec)
-        if not self.exists(spec):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.table_path(spec))
-        return df.select(*spec.columns)
+        """The stored table with its declared schema; empty when not created yet.
+
+        A purge may remove the files of a table that has been rewritten since;
+        use :meth:`reading` where that can happen.
+        """
+        return self.layout(spec).read(self.spark, stored_schema(spec))
+
+    @contextmanager
+    def reading(self, spec: DatasetSpec) -> Iterator[DataFrame]:
+        """The stored table as it is now; its files stay until the block ends."""
+        with self.layout(spec).reader() as version:
+            yield self.layout(spec).read(self.spark, stored_schema(spec), version)
 
     # -- rejects ----------------------------------------------------------
     def write_rejects(self, rejects: DataFrame, spec: DatasetSpec) -> None:
@@ -124,64 +114,42 @@ class TableStore:
         lines = self.read_rejects(spec).withColumn("_doomed", F.coalesce(doomed, F.lit(False)))
         files = lines.filter("_doomed").select("file_id").distinct()
         left = files.join(lines.filter("not _doomed"), "file_id", "left").select("file_id", F.coalesce("record", F.lit("")).alias("record"))
-        self._write_lines(left.checkpoint(eager=True), spec)
+        # The lines left are set aside first: the write replaces the files that they are read from.
+        copy = f"{self.root}/_work/{uuid.uuid4().hex}"
+        fs.claim(copy)
+        left.write.parquet(copy)
+        self._write_lines(self.spark.read.schema(left.schema).parquet(copy), spec)
+        fs.delete_dir(copy)
 
     # -- create or merge ----------------------------------------------------
-    def merge(self, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None = None) -> list | None:
+    def merge(self, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None = None) -> None:
         """Upsert ``source`` (typed, unique non-null keys) into the table; create it if absent.
 
-        Stored rows whose key is in ``removed`` (unique keys) go first.  Returns the partition values the merge rewrote (None for an
-        unpartitioned table).
+        Stored rows whose key is in ``removed`` (unique keys) go first.
         """
         source = source.select(*spec.columns)
-        self.finish_interrupted(spec)
-        if not self.exists(spec):
-            self._write_new(source, spec, self.table_path(spec))
-            if spec.partition_by is None:
-                return None
-            return self.partition_values(spec)
-        if spec.partition_by is None:
-            self._merge_whole(source, spec, removed)
-            return None
-        return self._merge_partitions(source, spec, removed)
-
-    def _writer(self, df: DataFrame, spec: DatasetSpec):
-        """Writer laid out for the table: rows range-partitioned by (date, key), so a
-        date's rows sit in few files while a very large date is still split
-        across several tasks."""
-        if spec.partition_by is None:
-            return df.write
-        part = spec.partition_by
-        return df.repartitionByRange(part, spec.key).write.partitionBy(part)
-
-    def _write_new(self, df: DataFrame, spec: DatasetSpec, path: str) -> None:
-        self._writer(df, spec).mode("overwrite").parquet(path)
-
-    def _staging(self, spec: DatasetSpec) -> str:
-        return f"{self.root}/_staging/{spec.name}/{uuid.uuid4().hex}"
-
-    def finish_interrupted(self, spec: DatasetSpec) -> None:
-        """Swap in what a stopped merge had staged completely; the staged copy is kept beside it."""
-        folder = f"{self.root}/_staging/{spec.name}"
-        for name in fs.child_dirs(folder):
-            if not name.endswith("-finished") and fs.exists(f"{folder}/{name}/{STAGED}"):
-                self._swap(spec, f"{folder}/{name}")
-                fs.rename(f"{folder}/{name}", f"{folder}/{name}-finished")
-
-    def _swap(self, spec: DatasetSpec, staging: str) -> None:
-        """Replace the table, or its partitions listed in the staging folder, with the staged content."""
-        staged = self.spark.read.schema(stored_schema(spec)).parquet(staging).select(*spec.columns)
-        if spec.partition_by is None:
-            staged.write.mode("overwrite").parquet(self.table_path(spec))
-            return
-        written = set(fs.child_dirs(staging))
-        if written:
-            # Staged files are laid out already; reading them back in place needs no shuffle.
-            (staged.write.partitionBy(spec.partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .parquet(self.table_path(spec)))
-        for name in fs.read_text(f"{staging}/{STAGED}").splitlines():
-            if name not in written:
-                fs.delete_dir(f"{self.table_path(spec)}/{name}")
+        layout, schema = self.layout(spec), stored_schema(spec)
+        version = layout.current()
+        if not version.number:
+            self._write(source, spec)
+        elif spec.partition_by is None:
+            self._write(self._merged(layout.read(self.spark, schema, version), source, spec, removed), spec)
+        else:
+            touched = self._touched(layout.read(self.spark, schema, version), source, spec, removed)
+            affected = layout.read(self.spark, schema, version, only=touched)
+            self._write(self._merged(affected, source, spec, removed), spec, touched)
+
+    def _write(self, rows: DataFrame, spec: DatasetSpec, replaced: Sequence[str] | None = None) -> None:
+        """Write rows once and put them in force for the partitions in ``replaced``, by default for the whole table.
+
+        Rows are range-partitioned by (date, key): a date's rows sit in few
+        files, while a very large date is still split across several tasks.
+        """
+        layout, part = self.layout(spec), spec.partition_by
+        write = layout.new_write()
+        writer = rows.write if part is None else rows.repartitionByRange(part, spec.key).write.partitionBy(part)
+        writer.parquet(f"{layout.data}/{write}")
+        layout.commit(write, replaced)
 
     @staticmethod
     def _merged(target: DataFrame, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None) -> DataFrame:
@@ -189,45 +157,17 @@ class TableStore:
             target = target.join(removed.select(spec.key), spec.key, "left_anti").select(*target.columns)
         return upsert(target, source, spec.key)
 
-    def _merge_whole(self, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None) -> None:
-        staging = self._staging(spec)
-        self._merged(self.read(spec), source, spec, removed).write.parquet(staging)
-        fs.write_text(f"{staging}/{STAGED}", "")
-        self._swap(spec, staging)
-        fs.delete_dir(staging)
+    @staticmethod
+    def _touched(target: DataFrame, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None) -> list[str]:
+        """Folders of the partitions to write anew: the source's, and those that hold keys it updates or removes.
 
-    def _merge_partitions(self, source: DataFrame, spec: DatasetSpec, removed: DataFrame | None) -> list:
+        Only key and partition of the target are read for this.
+        """
         part, key = spec.partition_by, spec.key
-        target = self.read(spec)
-        # Dates touched: the source's, plus the current dates of the keys it updates or removes.
-        # Only key and date of the target are read for this.
         keys = source.select(key) if removed is None else source.select(key).union(removed.select(key))
         moved_from = target.select(key, part).join(keys, key, "left_semi").select(part)
-        touched = [r[0] for r in source.select(part).union(moved_from).distinct().collect()]
-        in_touched = F.col(part).isin([d for d in touched if d is not None])
-        if any(d is None for d in touched):
-            in_touched = in_touched | F.col(part).isNull()
-        affected = target.filter(in_touched)
-        staging = self._staging(spec)
-        self._write_new(self._merged(affected, source, spec, removed), spec, staging)
-        names = [f"{part}={NULL_PARTITION if d is None else d.isoformat()}" for d in touched]
-        fs.write_text(f"{staging}/{STAGED}", "\n".join(names))
-        self._swap(spec, staging)
-        fs.delete_dir(staging)
-        return touched
-
-    def partition_values(self, spec: DatasetSpec) -> list:
-        """The table's current partition values, from its folder names (no data read)."""
-        import datetime as dt
-
-        prefix = f"{spec.partition_by}="
-        values = []
-        for name in fs.child_dirs(self.table_path(spec)):
-            if not name.startswith(prefix):
-                continue
-            raw = name[len(prefix):]
-            values.append(None if raw == NULL_PARTITION else dt.date.fromisoformat(raw))
-        return values
+        values = source.select(part).union(moved_from).distinct().collect()
+        return [f"{part}={NULL_PARTITION if value is None else value}" for value, in values]
 
     # -- compaction ---------------------------------------------------------
     def compact(self, spec: DatasetSpec, target_bytes: int = 128 << 20) -> dict[str, int]:
@@ -235,48 +175,93 @@ class TableStore:
 
         Rows are spread over a partition's files by a hash of the key, and all
         rows of one (partition, file) go to one task, so a partition smaller
-        than the target ends up as exactly one file.  The new layout is
-        written beside the table; then the table's pointer switches to it.  A
-        stop before that leaves the old layout in force, and a read begun
-        before it can finish, as the old files stay for a retention step to
-        remove.  A registered table must be registered again.  Returns the
+        than the target ends up as exactly one file.  The pointer switches to
+        all new files at once; the old ones stay until a purge.  Returns the
         number of files per partition folder.
         """
         part, key = spec.partition_by, spec.key
-        path = self.table_path(spec)
-        sizes = fs.dir_sizes(path)
-        plan = {name: max(1, -(-size // target_bytes)) for name, (size, _) in sizes.items()}
-        prefix = f"{part}="
-        rows = [(None if n[len(prefix):] == NULL_PARTITION else n[len(prefix):], k) for n, k in plan.items()]
+        layout = self.layout(spec)
+        version = layout.current()
+        sizes = {name: fs.folder_size(f"{layout.data}/{write}/{name}")[0] for name, write in version.folders.items()}
+        plan = {name: max(1, -(-size // target_bytes)) for name, size in sizes.items()}
+        rows = [(None if name.endswith(NULL_PARTITION) else name.partition("=")[2], count) for name, count in plan.items()]
+        table = layout.read(self.spark, stored_schema(spec), version)
         files = self.spark.createDataFrame(rows, "_part string, _files int").withColumn(
-            part, F.col("_part").cast(self.read(spec).schema[part].dataType)).drop("_part")
-        table = self.read(spec)
+            part, F.col("_part").cast(table.schema[part].dataType)).drop("_part")
         spread = table.join(F.broadcast(files), table[part].eqNullSafe(files[part]), "left").drop(files[part])
         bucket = F.pmod(F.xxhash64(F.col(key)), F.coalesce(F.col("_files"), F.lit(1)))
         laid_out = spread.withColumn("_bucket", bucket).repartition(part, "_bucket").drop("_files", "_bucket")
-        fresh = f"{spec.name}-{uuid.uuid4().hex}"
-        laid_out.write.partitionBy(part).parquet(f"{self.root}/processed/{fresh}")
-        self._point_to(spec, fresh)
+        write = layout.new_write()
+        laid_out.write.partitionBy(part).parquet(f"{layout.data}/{write}")
+        layout.commit(write)
         return plan
 
+    # -- retention ------------------------------------------------------------
+    def purge(self, specs: Sequence[DatasetSpec], reader_hours: float = 24) -> list[str]:
+        """Remove the files that neither the tables nor an open reader needs; returns what is left of them.
+
+        Only folders that this run wrote are removed.  Those of earlier runs are
+        returned, to be removed with the means of the storage.  A stop half-way
+        harms no table, and a second purge finds nothing more.
+        """
+        unneeded = [path for spec in specs for path in self.layout(spec).unneeded(reader_hours)]
+        unneeded += [f"{self.root}/_work/{name}" for name in fs.child_dirs(f"{self.root}/_work")]
+        for path in filter(fs.is_own, unneeded):
+            fs.delete_dir(path)
+        return [path for path in unneeded if not fs.is_own(path)]
+
     # -- catalog ------------------------------------------------------------
-    def register(self, specs) -> None:
-        """Make the stored tables and their current partitions queryable by name."""
+    def register(self, specs: Sequence[DatasetSpec]) -> None:
+        """Make the stored tables and their current partitions queryable by name.
+
+        A table's properties keep the version that the catalog knows, so only
+        partitions that changed since are added, switched or dropped.  Queries
+        by name see each partition switch on its own; :meth:`read` sees all at once.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         for spec in specs:
-            if not self.exists(spec):
+            layout = self.layout(spec)
+            version = layout.current()
+            if not version.number:
                 continue
             name = f"{self.database}.{spec.name}"
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            cols = ", ".join(f"{c} {SPARK_TYPES[spec.stored_types[c]]}" for c in spec.columns)
-            part = f" PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{self.table_path(spec)}'"
-            )
-            if spec.partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+            known = self._registered(name, layout)
+            if known is None:
+                # Absent, or the table of another store; its files are not touched.
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                columns = ", ".join(f"{c} {SPARK_TYPES[spec.stored_types[c]]}" for c in spec.columns)
+                part = f" PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+                self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{part} LOCATION '{layout.data}' TBLPROPERTIES ('layout'='{layout.data}')")
+                known = 0
+            self._switch_partitions(name, layout, known, version)
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('version'='{version.number}')")
             self.spark.sql(f"REFRESH TABLE {name}")
 
+    def _registered(self, name: str, layout: Layout) -> int | None:
+        """The version of this layout that the catalog knows; None if the name is free or taken."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        properties = {row["key"]: row["value"] for row in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        return int(properties.get("version", 0)) if properties.get("layout") == layout.data else None
+
+    def _switch_partitions(self, name: str, layout: Layout, known: int, version) -> None:
+        before = layout.at(known).folders
+        new = []
+        for folder in sorted(layout.changed_since(known, version)):
+            location = f"LOCATION '{layout.data}/{version.folders.get(folder)}/{folder}'"
+            column, _, value = folder.partition("=")
+            partition = f"PARTITION ({column}={'null' if value == NULL_PARTITION else repr(value)})"
+            if folder == WHOLE:
+                self.spark.sql(f"ALTER TABLE {name} SET {location}")
+            elif folder not in version.folders:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
+            elif folder in before:
+                self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+            else:
+                new.append(f"{partition} {location}")
+        for start in range(0, len(new), PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new[start : start + PARTITIONS_PER_STATEMENT])}")
+
     def table_counts(self, specs) -> DataFrame:
         """Row count of each registered table, counted through the catalog."""
         frames = [

@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockyard.specs import DatasetSpec
 
@@ -53,3 +54,32 @@ class LandingZone:
     def rows(self, spec: DatasetSpec) -> DataFrame:
         """Data rows of ``spec``'s row table: position, contract columns, extras."""
         return self.table(spec.rows_table).select(*ROW_POSITION_COLUMNS, *spec.columns, "extras")
+
+
+class SelectedFiles:
+    """The part of a landing zone that belongs to some of its files.
+
+    ``files`` has a row per file (file_id, bucket, object_key, landed_at, ...).
+    Scans of the other tables are limited to the range of the files' ids, which
+    skips most of a table whose rows lie in order of arrival.
+    """
+
+    def __init__(self, zone: LandingZone, files: DataFrame):
+        self.spark, self.zone, self.files = zone.spark, zone, files
+        self.least, self.most = files.agg(F.min("file_id"), F.max("file_id")).first()
+
+    def _of_files(self, table: DataFrame) -> DataFrame:
+        near = table.filter(F.col("file_id").between(self.least, self.most)) if self.least is not None else table.limit(0)
+        return near.join(self.files.select("file_id"), "file_id", "left_semi").select(*table.columns)
+
+    def landed_files(self) -> DataFrame:
+        return self.files.select(*LANDED_FILES_COLUMNS)
+
+    def file_sheets(self) -> DataFrame:
+        return self._of_files(self.zone.file_sheets())
+
+    def arrival_events(self) -> DataFrame:
+        return self.zone.arrival_events()
+
+    def rows(self, spec: DatasetSpec) -> DataFrame:
+        return self._of_files(self.zone.rows(spec))

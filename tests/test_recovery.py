@@ -1,4 +1,4 @@
-"""Interrupted merges, strict notifications, late deliveries and odd rows of the learned jobs."""
+"""Strict notifications, late deliveries and odd rows of the learned jobs."""
 
 from __future__ import annotations
 
@@ -6,40 +6,15 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from dockyard.operators.events import parse_payload
 from dockyard.plans import loads, models
-from dockyard.sinks.tables import TableStore
-from dockyard.specs import ORDERS, PRODUCTS
 from dockyard.streaming import counts
 
 EVENT = '{"time":"2025-04-01T00:00:00Z","detail":{"bucket":{"name":"b"},"object":{"key":"raw/orders/x.xlsx"}}}'
 
 
-@pytest.mark.parametrize("spec, make", [(PRODUCTS, loads.products_table), (ORDERS, loads.orders_table)])
-def test_a_stopped_merge_is_finished_by_the_next(spark, folder, monkeypatch, spec, make):
-    rows = make(spark, folder).select(*spec.columns).checkpoint()
-    first = rows.filter(F.crc32(F.col(spec.key).cast("binary")) % 2 == 0)
-    changes = rows if spec.partition_by is None else rows.withColumn("date", F.date_add("date", 1))
-    store = TableStore(spark, tempfile.mkdtemp())
-    store.merge(first, spec)
-
-    def stop(path):
-        raise OSError("stopped")
-
-    with monkeypatch.context() as patch:
-        patch.setattr("dockyard.sinks.tables.fs.delete_dir", stop)
-        patch.setattr(TableStore, "_swap", lambda self, spec, staging: stop(staging))
-        with pytest.raises(OSError):
-            store.merge(changes, spec)
-    store.finish_interrupted(spec)
-    assert sorted(store.read(spec).collect(), key=repr) == sorted(changes.collect(), key=repr)
-    store.merge(changes, spec)
-    assert store.read(spec).count() == changes.count()
-
-
 def test_only_one_json_value_is_well_formed(spark):
     """The texts are made up: quotes of the wrong kind, trailing text, a second value."""
     texts = [EVENT, EVENT.replace('"', "'"), EVENT + " x", EVENT + "] x", EVENT + "," + EVENT, EVENT[:-5], "", None, " " + EVENT + "\n"]

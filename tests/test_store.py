@@ -79,12 +79,13 @@ def test_moved_key_leaves_its_old_partition_and_empty_partitions_vanish(spark):
     # 'a' moves to 2025-03-02, leaving 2025-03-01 empty; 'c' arrives with a null date.
     second = spark.createDataFrame([(1, "a", "u", None, 5.0, None), (3, "c", "u", None, 3.0, None)], schema)
     second = second.withColumn("date", F.when(F.col("order_id") == "a", F.lit("2025-03-02").cast("date")))
-    touched = st.merge(second, ORDERS)
+    before = st.layout(ORDERS).current()
+    st.merge(second, ORDERS)
     table = st.read(ORDERS)
     assert table.count() == 3
     assert table.select("order_id").distinct().count() == 3
-    assert sorted(fs.child_dirs(st.table_path(ORDERS))) == ["date=2025-03-02", "date=__HIVE_DEFAULT_PARTITION__"]
-    assert set(map(str, touched)) == {"2025-03-01", "2025-03-02", "None"}
+    assert sorted(st.layout(ORDERS).current().folders) == ["date=2025-03-02", "date=__HIVE_DEFAULT_PARTITION__"]
+    assert st.layout(ORDERS).changed_since(before.number) == {"date=2025-03-01", "date=2025-03-02", "date=__HIVE_DEFAULT_PARTITION__"}
     a = table.filter("order_id = 'a'").first()
     assert a.total_amount == 5.0
 
@@ -105,11 +106,14 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_small_partition(spark, od
     st = _store(spark)
     # A fragmented layout: rows spread over six tasks, so most dates get several files.
     table = listing_plan(z, ORDER_ITEMS).table()
-    table.repartition(6).write.partitionBy("date").parquet(st.table_path(ORDER_ITEMS))
+    layout = st.layout(ORDER_ITEMS)
+    write = layout.new_write()
+    table.repartition(6).write.partitionBy("date").parquet(f"{layout.data}/{write}")
+    layout.commit(write)
     before = _rows(st.read(ORDER_ITEMS), ORDER_ITEMS.columns)
-    assert max(n for _, n in fs.dir_sizes(st.table_path(ORDER_ITEMS)).values()) > 1
+    files = lambda: {name: fs.folder_size(f"{layout.data}/{folder}/{name}")[1] for name, folder in layout.current().folders.items()}
+    assert max(files().values()) > 1
     st.compact(ORDER_ITEMS)
     assert _rows(st.read(ORDER_ITEMS), ORDER_ITEMS.columns) == before
-    layout = fs.dir_sizes(st.table_path(ORDER_ITEMS))
-    assert all(n == 1 for _, n in layout.values())
-    assert "date=__HIVE_DEFAULT_PARTITION__" in layout
+    assert set(files().values()) == {1}
+    assert "date=__HIVE_DEFAULT_PARTITION__" in files()

@@ -9,7 +9,6 @@ from dockyard.operators.rows import listing_units
 from dockyard.plans import store as stored
 from dockyard.plans import upkeep
 from dockyard.plans.curate import gated, zone
-from dockyard.sinks import fs
 from dockyard.specs import ALL_SPECS, ORDERS
 from tests.conftest import assert_same_rows, scale_folder
 
@@ -19,7 +18,8 @@ from tests.conftest import assert_same_rows, scale_folder
     (upkeep.retract_orders_file, upkeep.RETRACT_ORDERS_FILE_SQL, ()),
     (upkeep.erase_customers, upkeep.ERASE_CUSTOMERS_SQL, ()),
     (upkeep.compact_partitions_atomic, upkeep.COMPACT_PARTITIONS_ATOMIC_SQL, ()),
-], ids=["rejects", "retract", "erase", "compact"])
+    (upkeep.purge_stored_files, upkeep.PURGE_STORED_FILES_SQL, ()),
+], ids=["rejects", "retract", "erase", "compact", "purge"])
 def test_job_matches_reference_sql(spark, job, sql, json_columns):
     folder = scale_folder("odd")
     assert_same_rows(job(spark, folder), folder, sql, columns_json=json_columns)
@@ -44,7 +44,7 @@ def test_retracting_and_erasing_again_changes_nothing(spark):
     assert upkeep.erase_customers_from(store, users[:5]).first()["rows_erased"] > 0
     assert upkeep.erase_customers_from(store, users[:5]).agg(F.sum("rows_erased")).first()[0] == 0
     dates = {str(row["date"]) for row in store.read(ORDERS).select("date").distinct().collect()}
-    assert len(fs.child_dirs(store.table_path(ORDERS))) == len(dates)
+    assert len(store.layout(ORDERS).current().folders) == len(dates)
 
 
 def test_strict_orders_and_reject_log_are_stored(spark):

@@ -19,6 +19,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from operator import itemgetter
 
 import numpy as np
@@ -27,13 +28,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dockyard.session import ship_package
 
 #: The split pattern of the byte-level vocabulary, as its authors publish it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+PIECES = "doc_id string, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 #: Rests are cut into pieces of at most this part of a window; small items deal out evenly.
 PIECES_PER_WINDOW = 4
@@ -84,24 +86,37 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
         windows += 1
 
 
-def load_encoder(folder: str) -> tiktoken.Encoding:
+@dataclass
+class Encoder:
+    """A fast encoder, and the vocabulary's own for texts that the fast one refuses, such as very long white space."""
+
+    fast: tiktoken.Encoding
+    path: str
+    _exact: Tokenizer | None = None
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a text; an added token that stands in it is one id."""
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self._exact = self._exact or Tokenizer.from_file(self.path)
+            return np.array(self._exact.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
+def load_encoder(folder: str) -> Encoder:
     """The byte-level vocabulary of about 50,000 tokens: its file of ranks, and the added tokens of its JSON file."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
         added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-
-
-def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The ids of a text; an added token that stands in it is one id."""
-    return encoder.encode_to_numpy(text, allowed_special="all")
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return Encoder(fast, os.path.join(folder, "byte_bpe_50k.json"))
 
 
 class _Packer:
     """Collects the documents of one task and gives back their pieces, group by group."""
 
-    def __init__(self, encoder: tiktoken.Encoding, capacity: int, end_id: int, first_sequence: int):
+    def __init__(self, encoder: Encoder, capacity: int, end_id: int, first_sequence: int):
         self.encoder, self.capacity, self.end_id = encoder, capacity, end_id
         self.sequence = first_sequence
         self.rests: list[tuple] = []
@@ -109,7 +124,7 @@ class _Packer:
         self.pieces: list[tuple] = []
 
     def add(self, doc_id, text: str | None) -> None:
-        ids = np.append(token_ids(self.encoder, text or ""), self.end_id).astype("<u4")
+        ids = np.append(self.encoder.ids(text or ""), self.end_id).astype("<u4")
         whole = len(ids) - len(ids) % self.capacity
         for start in range(0, whole, self.capacity):
             self._place([(doc_id, start, ids[start : start + self.capacity], len(ids))])
@@ -135,7 +150,6 @@ class _Packer:
 
     def take(self) -> pd.DataFrame:
         taken = pd.DataFrame(self.pieces, columns=[column.split()[0] for column in PIECES.split(", ")])
-        taken["doc_id"] = taken["doc_id"].astype("Int64")
         self.pieces = []
         return taken
 
@@ -159,15 +173,16 @@ def pack_documents(
         encoder = load_encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         packer = _Packer(encoder, capacity, end_id, TaskContext.get().partitionId() << 32)
         for batch in batches:
-            missing = batch["doc_id"].isna()
-            for doc_id, none, text in zip(batch["doc_id"], missing, batch["text"]):
-                packer.add(None if none else int(doc_id), text)
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                packer.add(doc_id, text)
                 if len(packer.pieces) >= 2000:
                     yield packer.take()
         packer.deal_rests()
         yield packer.take()
 
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
+    # Ids pass as text: pandas turns numbers with a null among them into floating point, which rounds large ones.
+    pieces = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(pack, PIECES)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

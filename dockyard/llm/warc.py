@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from dockyard.session import new_work_folder
 
 HEX_DIGITS_OF_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+#: What a revisit record means, as the standard names it.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 LINE_END = "\r\n"
 
@@ -39,6 +41,7 @@ def _header(date: str) -> Column:
         F.concat(F.lit("WARC-Target-URI: "), uri),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.concat(F.lit("WARC-Refers-To: "), record(F.col("refers_to"))),
+        F.when(F.col("record_type") == "revisit", f"WARC-Profile: {SAME_PAYLOAD}"),
         F.lit("Content-Type: text/html"),
         F.concat(F.lit("Content-Length: "), F.when(F.col("record_type") == "response", F.col("bytes")).otherwise(0).cast("string")),
     ]

@@ -70,6 +70,7 @@ def test_archive_gives_back_every_record(spark):
         while data:
             header, _, data = data.partition(b"\r\n\r\n")
             length = int(header.rpartition(b"Content-Length: ")[2])
+            assert (b"WARC-Type: revisit" in header) == (f"WARC-Profile: {warc.SAME_PAYLOAD}".encode() in header)
             assert header.startswith(b"WARC/1.1\r\n") and data[length : length + 4] == b"\r\n\r\n"
             read, data = read + 1, data[length + 4 :]
     assert read == len(pages)

@@ -118,7 +118,7 @@ TOKENIZERS = {}
 def test_both_tokenizers_agree(text):
     if not TOKENIZERS:
         TOKENIZERS.update(fast=packing.load_encoder(os.environ["TOKENIZER_DIR"]), reference=reference_tokenizer())
-    assert packing.token_ids(TOKENIZERS["fast"], text).tolist() == TOKENIZERS["reference"].encode(text, add_special_tokens=False).ids
+    assert TOKENIZERS["fast"].ids(text).tolist() == TOKENIZERS["reference"].encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_hold_every_token_once(spark):
@@ -152,3 +152,11 @@ def test_windows_hold_all_items(lengths):
     windows = packing.pack_lengths(lengths, 100)
     assert sorted(at for window in windows for at in window) == list(range(len(lengths)))
     assert all(sum(lengths[at] for at in window) <= 100 for window in windows)
+
+
+def test_large_ids_beside_null_and_long_white_space(spark):
+    """Made-up rows: an id that floating point would round, and a text that the fast encoder refuses."""
+    texts = {None: "no id", 2**60 + 1: "a large id", 3: " " * 2_000_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    tokens = {piece.doc_id: piece.doc_tokens for piece in packing.pack_documents(docs).drop("ids").collect()}
+    assert tokens == {doc_id: len(reference_tokenizer().encode(text, add_special_tokens=False).ids) + 1 for doc_id, text in texts.items()}

@@ -51,6 +51,12 @@ def listing_units(gated: DataFrame, spec: DatasetSpec, as_of=None) -> DataFrame:
     )
 
 
+def loadable_units(gated: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The units of :func:`listing_units` whose format the dataset's load takes."""
+    units = listing_units(gated, spec)
+    return units if spec.load_formats is None else units.filter(F.col("format").isin(*spec.load_formats))
+
+
 def sequence_units(units: DataFrame) -> DataFrame:
     """Number the units 1, 2, ... in unit order (``unit_seq``).
 

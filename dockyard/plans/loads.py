@@ -107,7 +107,7 @@ def reject_log(spark: SparkSession, folder: str) -> DataFrame:
     z = zone(spark, folder)
     g = gated(z)
     return _union([
-        listing_plan(z, s, g).rejects().select(
+        listing_plan(z, s, g, s.load_formats).rejects().select(
             "dataset", "file_id", "sheet_index", "row_no", "rejection_reason", "record"
         )
         for s in ALL_SPECS
@@ -120,7 +120,7 @@ def load_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
     g = gated(z)
     frames = []
     for s in ALL_SPECS:
-        plan = listing_plan(z, s, g)
+        plan = listing_plan(z, s, g, s.load_formats)
         inserted = plan.actions().groupBy("unit").agg(
             F.count(F.when(F.col("action") == "insert", F.lit(1))).alias("keys_inserted")
         )
@@ -138,7 +138,7 @@ def merge_actions(spark: SparkSession, folder: str) -> DataFrame:
     z = zone(spark, folder)
     g = gated(z)
     return _union([
-        listing_plan(z, s, g).actions().select(
+        listing_plan(z, s, g, s.load_formats).actions().select(
             "file_id", F.lit(s.name).alias("dataset"), "record_key", "action"
         )
         for s in ALL_SPECS
@@ -249,7 +249,7 @@ LEFT JOIN (
 
 
 LOAD_COUNTS_PER_FILE_SQL = with_sql(
-    GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
+    GATE_SQL, *[bound_sql(s, s.load_formats) for s in ALL_SPECS],
     select="\nUNION ALL\n".join(counts_sql(s) for s in ALL_SPECS),
 )
 
@@ -263,7 +263,7 @@ SELECT * FROM (
 
 
 MERGE_ACTIONS_SQL = with_sql(
-    GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
+    GATE_SQL, *[bound_sql(s, s.load_formats) for s in ALL_SPECS],
     select="\nUNION ALL\n".join(
         f"""SELECT file_id, '{s.name}' AS dataset, record_key,
   CASE WHEN row_number() OVER (PARTITION BY record_key ORDER BY landed_at, file_id) = 1
@@ -310,6 +310,6 @@ def _rejects_sql(spec) -> str:
 
 
 REJECT_LOG_SQL = with_sql(
-    GATE_SQL, *[bound_sql(s) for s in ALL_SPECS],
+    GATE_SQL, *[bound_sql(s, s.load_formats) for s in ALL_SPECS],
     select="\nUNION ALL\n".join(_rejects_sql(s) for s in ALL_SPECS),
 )

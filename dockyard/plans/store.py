@@ -161,14 +161,11 @@ def _fresh_store(spark, name: str) -> TableStore:
     return TableStore(spark, new_work_folder(spark, name))
 
 
-def _listing(spark, folder: str, spec: DatasetSpec, formats=None):
+def _listing(spark, folder: str, spec: DatasetSpec):
     from dockyard.plans.curate import gated, zone
 
     z = zone(spark, folder)
-    units = row_ops.listing_units(gated(z), spec)
-    if formats is not None:
-        units = units.filter(F.col("format").isin(*formats))
-    return z, units
+    return z, row_ops.loadable_units(gated(z), spec)
 
 
 def load_products(spark, folder: str) -> DataFrame:
@@ -176,7 +173,7 @@ def load_products(spark, folder: str) -> DataFrame:
     from dockyard.specs import PRODUCTS
 
     store = _fresh_store(spark, "products")
-    z, units = _listing(spark, folder, PRODUCTS, formats=("csv",))
+    z, units = _listing(spark, folder, PRODUCTS)
     create_then_merge(store, z, PRODUCTS, units)
     return store.read(PRODUCTS)
 
@@ -246,7 +243,7 @@ def _load_all_stored(spark, folder: str, name: str, specs=None):
     z = zone(spark, folder)
     g = gated(z)
     for spec in specs:
-        load(store, z, spec, row_ops.listing_units(g, spec))
+        load(store, z, spec, row_ops.loadable_units(g, spec))
     store.register(specs)
     return store
 

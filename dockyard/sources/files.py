@@ -26,6 +26,8 @@ from dockyard.specs import DatasetSpec
 
 CELL_SCHEMA = "file_id bigint, sheet_index int, sheet_name string, row_no int, cells array<string>, error string"
 BATCH_ROWS = 10_000
+#: Python's CSV reader refuses cells over this length; by default it is only 131,072.
+LONGEST_CELL = 2**31 - 1
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -57,6 +59,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
 
 def _decode(batches):
+    csv.field_size_limit(LONGEST_CELL)
     for batch in batches:
         out, size = [], 0
         for file_id, path, content in zip(batch["file_id"], batch["path"], batch["content"]):
@@ -105,6 +108,7 @@ def _probe(batches):
     from dockyard.sinks.fs import resolve
     from dockyard.sources.xlsx import read_headers
 
+    csv.field_size_limit(LONGEST_CELL)
     for batch in batches:
         out = []
         for file_id, path in zip(batch["file_id"], batch["path"]):

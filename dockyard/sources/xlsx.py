@@ -33,7 +33,9 @@ _QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    """The text of a string, plain or in runs, without the phonetic hints that may stand beside it."""
+    return "".join(t.text or "" for part in el for t in ([part] if part.tag.endswith("}t") else part.iterfind("m:t", NS))
+                   if not part.tag.endswith("}rPh"))
 
 
 def _col_index(ref: str) -> int:

@@ -7,7 +7,7 @@ spec, not new code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class DatasetSpec:
                    first and keep every rejected row.
     reject_empty:  True to reject the empty-string key as well as null.
     reject_folder: folder name of the dataset under the rejected zone.
+    load_formats:  formats of the files that the dataset's load takes, or None for all.
     """
 
     name: str
@@ -41,6 +42,7 @@ class DatasetSpec:
     dedup_first: bool = True
     reject_empty: bool = False
     reject_folder: str = ""
+    load_formats: tuple[str, ...] | None = None
 
     @property
     def rejection_reason(self) -> str:
@@ -48,13 +50,7 @@ class DatasetSpec:
 
     def with_policy(self, *, dedup_first: bool, reject_empty: bool) -> "DatasetSpec":
         """The same dataset under another validation policy."""
-        return DatasetSpec(
-            name=self.name, route=self.route, rows_table=self.rows_table,
-            columns=self.columns, stored_types=self.stored_types,
-            read_types=self.read_types, key=self.key,
-            partition_by=self.partition_by, dedup_first=dedup_first,
-            reject_empty=reject_empty, reject_folder=self.reject_folder,
-        )
+        return replace(self, dedup_first=dedup_first, reject_empty=reject_empty)
 
 
 # Required header names of each dataset, in contract order.
@@ -80,6 +76,7 @@ PRODUCTS = DatasetSpec(
     dedup_first=False,
     reject_empty=True,
     reject_folder="products",
+    load_formats=("csv",),
 )
 
 ORDERS = DatasetSpec(

@@ -122,3 +122,45 @@ def test_dates_follow_their_cell_format():
     assert _render_number("45748", True, midnight) == "2025-04-01 00:00:00"
     assert _render_number("45748.4999999", False, midnight) == "2025-04-01"
     assert [_render_number(text, None, midnight) for text in ("7.0", "0.00001", "52.10")] == ["7", "0.00001", "52.1"]
+
+
+def test_phonetic_hints_are_no_part_of_a_text():
+    from xml.etree import ElementTree as ET
+
+    from dockyard.sources.xlsx import NS, _text
+
+    parts = "<t>東京</t><rPh sb='0' eb='2'><t>トウキョウ</t></rPh>", "<r><rPr/><t>東</t></r><r><t>京</t></r><rPh sb='0' eb='1'><t>トウ</t></rPh><phoneticPr fontId='1'/>"
+    for part in parts:
+        assert _text(ET.fromstring(f"<si xmlns='{NS['m']}'>{part}</si>")) == "東京"
+
+
+def test_a_long_cell_and_a_product_workbook(spark, tmp_path):
+    """Long cells load; a workbook of products passes the gate, but the products load takes CSV files only."""
+    from dockyard.operators.rows import loadable_units
+
+    header = ["product_id", "department_id", "department", "product_name"]
+    write_workbook(str(tmp_path / "p.xlsx"), [("S", [header, ["2", "1", "food", "tea"]])])
+    start = dt.datetime(2025, 3, 1)
+    rows = [(1, "raw/products/long.csv", start, (",".join(header) + "\n1,1,food," + "x" * 300_000 + "\n").encode()),
+            (2, "raw/products/p.xlsx", start, (tmp_path / "p.xlsx").read_bytes())]
+    z = delivered_zone(spark.createDataFrame(rows, "object_id bigint, object_key string, landed_at timestamp, content binary"))
+    decided = gated(z)
+    assert {row["verdict"] for row in decided.collect()} == {"valid"}
+    assert [row["file_id"] for row in loadable_units(decided, PRODUCTS).collect()] == [1]
+    assert listing_plan(z, PRODUCTS, formats=("csv",)).table().selectExpr("length(product_name)").first()[0] == 300_000
+
+
+def test_event_times_without_offset_are_utc(spark):
+    from pyspark.sql import functions as F
+
+    from dockyard.operators.events import utc_time
+
+    texts = ["2025-04-01T10:00:00Z", "2025-04-01T10:00:00", "2025-04-01 12:00:00+02:00", "2025-04-01T10:00:00.000", "2025-04-01", "soon", None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        seconds = [row[0] for row in spark.createDataFrame(list(enumerate(texts)), "n int, t string").orderBy("n").select(F.unix_seconds(utc_time(F.col("t")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    ten = 1743501600
+    assert seconds == [ten, ten, ten, ten, ten - 36_000, None, None]

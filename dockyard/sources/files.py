@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.functions.keys import file_format, route_dataset
+from dockyard.sources.large_csv import read_rows, splittable
 from dockyard.sources.xlsx import read_workbook
 from dockyard.specs import DatasetSpec
 
@@ -196,14 +198,45 @@ class DeliveredZone:
         return bind_cells(self._cells, self.file_sheets(), spec)
 
 
+def split_files(spark: SparkSession, listed: DataFrame, split_from: int) -> DataFrame | None:
+    """Every row of the listed CSV files of at least ``split_from`` bytes that can be split over tasks; None if there are none."""
+    large = listed.filter(F.col("object_key").endswith(".csv") & (F.col("size_bytes") >= split_from))
+    paths = {row["file_id"]: re.sub("^file:/+", "/", row["path"]) for row in large.select("file_id", "path").collect()}
+    plain = splittable(spark, list(paths.values())) if paths else set()
+    if not plain:
+        return None
+    files = large.filter(F.col("file_id").isin([file_id for file_id, path in paths.items() if path in plain]))
+    headers = probe_file_headers(spark, files).filter("error is null").checkpoint(eager=True)
+    by_path = {paths[row["file_id"]]: row["header_cells"] for row in headers.collect()}
+    names = spark.createDataFrame([(file_id, path) for file_id, path in paths.items()], "file_id bigint, path string")
+    sheet = [F.lit(0).alias("sheet_index"), F.lit(None).cast("string").alias("sheet_name")]
+    error = F.lit(None).cast("string").alias("error")
+    first = F.transform("header_cells", lambda cell: F.nullif(cell, F.lit("")))
+    rows = read_rows(spark, by_path).join(F.broadcast(names), "path").select("file_id", *sheet, "row_no", "cells", error)
+    return headers.select("file_id", *sheet, F.lit(0).alias("row_no"), first.alias("cells"), error).unionByName(rows)
+
+
 class ScannedZone(DeliveredZone):
-    """A landing zone read from the objects themselves instead of prepared tables."""
+    """A landing zone read from the objects themselves instead of prepared tables.
+
+    CSV files of at least ``split_from`` bytes are split over tasks; all other
+    files are decoded whole, each by one task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", split_from: int = 64 << 20):
+        from dockyard.session import checkpoint_root
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        checkpoint_root(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self._landed = list_objects(spark, self.root, prefix).checkpoint(eager=True)
-        self._cells = decode_files(spark, self.root, self._landed).checkpoint(eager=True)
+        split = split_files(spark, self._landed, split_from)
+        if split is None:
+            self._cells = decode_files(spark, self.root, self._landed).checkpoint(eager=True)
+            return
+        split = split.checkpoint(eager=True)
+        whole = self._landed.join(split.filter("row_no = 0").select("file_id"), "file_id", "left_anti")
+        self._cells = decode_files(spark, self.root, whole).checkpoint(eager=True).unionByName(split)
 
     def objects(self) -> DataFrame:
         """The listing with each object's full path."""

@@ -164,3 +164,33 @@ def test_event_times_without_offset_are_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     ten = 1743501600
     assert seconds == [ten, ten, ten, ten, ten - 36_000, None, None]
+
+
+def test_split_files_give_the_rows_of_whole_ones(spark, tmp_path):
+    """Made-up files: one over many tasks, others with long, quoted, missing and extra cells, or records over two lines."""
+    folder = tmp_path / "bucket/raw/products"
+    folder.mkdir(parents=True)
+    header = "product_id,department_id,department,product_name\n"
+    texts = {
+        "large + one.csv": header + "".join(f'{n},{n % 9},"a, ""b""",name {n}\n' for n in range(20_000)),
+        "odd.csv": "﻿" + header.replace("\n", ",note\r\n") + "1,2,,\r\n,,,,\r\n\r\n3,4,x,y,z,more\r\n5,\"\",\" d \"," + "x" * 200_000 + ",é\r\n",
+        "two lines.csv": header + '7,1,food,"a\nb"\n8,1,food,c\n',
+        "blanks.csv": header + "9,1,food,c\n  \n10,1,food,d\n",
+        "header.csv": header,
+    }
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64kb")
+    try:
+        whole, split = ScannedZone(spark, str(tmp_path)), ScannedZone(spark, str(tmp_path), split_from=1)
+    finally:
+        spark.conf.set(setting, before)
+    rows = lambda z: sorted(map(tuple, z.rows(PRODUCTS).collect()), key=repr)
+    assert len(rows(whole)) > 20_000 and rows(split) == rows(whole)
+    sheets = lambda z: sorted(map(tuple, z.file_sheets().collect()), key=repr)
+    assert sheets(split) == sheets(whole)
+    large = split._cells.filter("cells[0] = '19999'").first()["file_id"]
+    from pyspark.sql import functions as F
+    assert split._cells.filter(F.col("file_id") == large).select(F.spark_partition_id()).distinct().count() > 4

@@ -41,7 +41,7 @@ _PACKED = "part int, owners binary, sizes binary, counts binary, tokens binary,
 _COMPARED = "a long, b long, common int, similar int"
 #: Of so many first shingles each class is known to hold, so that most pairs come up in one list only.
 KNOWN_FIRSTS = 32
-_CLASSES = "id long, size int, firsts array<long>, tokens binary, orders binary"
+_CLASSES = "id long, size int, firsts array<long>, tokens binary"
 
 
 def _pack(tokens: np.ndarray) -> bytes:
@@ -55,6 +55,15 @@ def _unpack(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def _pack_small(numbers: np.ndarray) -> bytes:
+    """32-bit integers, all lowest bytes first: the zeros of small ones stand together and compress to nothing."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpack_small(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit digest of a set, as a signed integer."""
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
@@ -78,8 +87,8 @@ def _by_part(part: np.ndarray, owners: np.ndarray, sizes: np.ndarray, tokens: np
         runs = np.flatnonzero(np.append(True, owners[start + 1 : end] != owners[start : end - 1]))
         columns["part"].append(int(part[start]))
         columns["owners"].append(owners[start:end][runs].tobytes())
-        columns["sizes"].append(sizes[start:end][runs].tobytes())
-        columns["counts"].append(np.diff(np.append(runs, end - start)).astype(np.uint32).tobytes())
+        columns["sizes"].append(_pack_small(sizes[start:end][runs]))
+        columns["counts"].append(_pack_small(np.diff(np.append(runs, end - start))))
         columns["tokens"].append(_pack(tokens[start:end]))
         columns["ranks"].append(ranks[start:end].tobytes())
     return _batches(_PACKED, columns)
@@ -90,9 +99,9 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
     parts = [[], [], [], []]
     for batch in batches:
         for row in batch.to_pylist():
-            counts = np.frombuffer(row["counts"], dtype=np.uint32)
+            counts = _unpack_small(row["counts"])
             parts[0].append(np.repeat(np.frombuffer(row["owners"], dtype=np.int64), counts))
-            parts[1].append(np.repeat(np.frombuffer(row["sizes"], dtype=np.int32), counts))
+            parts[1].append(np.repeat(_unpack_small(row["sizes"]).astype(np.int32), counts))
             parts[2].append(_unpack(row["tokens"]))
             parts[3].append(np.frombuffer(row["ranks"], dtype=np.uint8))
     kinds = (np.int64, np.int32, np.uint64, np.uint8)
@@ -179,12 +188,10 @@ def shared_shingles(docs: DataFrame, overlap: Overlap, parts: int) -> DataFrame:
         columns: dict[str, list] = {name.split()[0]: [] for name in _CLASSES.split(", ")}
         for at in np.flatnonzero(shared >= least):
             held = tokens[starts[at] : starts[at] + shared[at]]
-            first = int(size[at] - least[at] + 1 - (size[at] - shared[at]))
             columns["id"].append(int(owners[starts[at]]))
             columns["size"].append(int(size[at]))
-            columns["firsts"].append(held[:first].astype(np.int64))
+            columns["firsts"].append(held[: shared[at] - least[at] + 1].astype(np.int64))
             columns["tokens"].append(_pack(held))
-            columns["orders"].append(b"".join(_pack(np.sort(held[np.argsort(mix(held + np.uint64(seed)))[:first]])) for seed in (1, 2)))
         yield _batches(_CLASSES, columns)
 
     lists = docs.select("text").mapInArrow(deal, _PACKED).repartitionById(parts, F.col("part"))
@@ -198,27 +205,28 @@ def compared(pairs: DataFrame, classes: DataFrame, overlap: Overlap) -> DataFram
     have in common is counted only where `pairs` says so in `count_all`.
     """
 
+    def firsts(tokens: np.ndarray, size: int, order: int) -> np.ndarray:
+        how_many = len(tokens) - int(overlap.least_common(size)) + 1
+        return tokens[np.argsort(mix(tokens + np.uint64(order)))[:how_many]]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[str, list] = {"a": [], "b": [], "common": [], "similar": []}
             for row in batch.to_pylist():
                 one, other = row["one"], row["other"]
-                half, other_half = len(one["orders"]) // 2, len(other["orders"]) // 2
-                firsts = [
-                    (_unpack(one["orders"][order * half :][:half]), _unpack(other["orders"][order * other_half :][:other_half]))
-                    for order in (0, 1)
-                ]
-                meet = all(len(np.intersect1d(*both, assume_unique=True)) for both in firsts)
-                common = 0
-                if meet or row["count_all"]:
-                    common = len(np.intersect1d(_unpack(one["tokens"]), _unpack(other["tokens"]), assume_unique=True))
+                held, other_held = _unpack(one["tokens"]), _unpack(other["tokens"])
+                meet = all(
+                    len(np.intersect1d(firsts(held, one["size"], order), firsts(other_held, other["size"], order), assume_unique=True))
+                    for order in (1, 2)
+                )
+                common = len(np.intersect1d(held, other_held, assume_unique=True)) if meet or row["count_all"] else 0
                 found["a"].append(row["a"])
                 found["b"].append(row["b"])
                 found["common"].append(common)
                 found["similar"].append(int(meet and 100 * common >= overlap.share * (one["size"] + other["size"] - common)))
             yield _batches(_COMPARED, found)
 
-    side = lambda key, name: classes.select(F.col("id").alias(key), F.struct("size", "tokens", "orders").alias(name))
+    side = lambda key, name: classes.select(F.col("id").alias(key), F.struct("size", "tokens").alias(name))
     both = pairs.select("a", "b", "count_all").join(side("a", "one"), "a").join(side("b", "other"), "b")
     return both.select("a", "b", "count_all", "one", "other").mapInArrow(compare, _COMPARED)
 
@@ -228,8 +236,7 @@ def similar_classes(docs: DataFrame, overlap: Overlap) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     classes = stored(shared_shingles(docs, overlap, parts), "classes")
     shared = (F.octet_length("tokens") / 6).cast("int").alias("shared")
-    some = F.slice(F.array_sort("firsts"), 1, KNOWN_FIRSTS).alias("some")
-    lists = classes.select("id", "size", shared, some, "firsts").select("id", "size", "shared", "some", F.explode("firsts").alias("token"))
+    lists = classes.select("id", "size", shared, F.explode("firsts").alias("token"))
 
     typical = F.max(F.struct(F.col("shared") / F.col("size"), "size", "id")).alias("hub")
     hubs = lists.groupBy("token").agg(typical, F.count("*").alias("held")).filter("held > 1").select("token", "hub.id")
@@ -242,9 +249,11 @@ def similar_classes(docs: DataFrame, overlap: Overlap) -> DataFrame:
     grouped = led.join(groups, led["id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("token")
     with_hub = tried.select(F.col("a").alias("id"), F.col("b").alias("hub"), "common")
+    some = classes.select("id", F.slice(F.array_sort("firsts"), 1, KNOWN_FIRSTS).alias("some"))
     open_lists = stored(
         grouped.join(mixed, "token", "left_semi")
         .join(with_hub, ["id", "hub"], "left")
+        .join(some, "id")
         .select("token", "id", "size", "some", "component", F.coalesce("common", "shared").alias("inside"), (F.col("shared") - F.coalesce("common", "shared")).alias("outside")),
         "lists",
     )
@@ -255,7 +264,8 @@ def similar_classes(docs: DataFrame, overlap: Overlap) -> DataFrame:
     apart = (F.col("one.token") == F.col("other.token")) & (F.col("one.component") < F.col("other.component"))
     rest = one.join(other, apart & enough & ~F.coalesce(earlier, F.lit(False)))
     rest = stored(rest.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"), F.lit(False).alias("count_all")).distinct(), "rest")
-    more = compared(rest, classes, overlap).filter("similar = 1").select("a", "b")
+    needed = rest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    more = compared(rest, classes.join(needed, "id", "left_semi"), overlap).filter("similar = 1").select("a", "b")
     return connected_components(links.unionAll(more))
 
 

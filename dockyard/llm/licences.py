@@ -104,6 +104,7 @@ def own_licences(files: DataFrame, least: float = 0.8, notices: Sequence[tuple[s
     in_passage = F.filter(F.regexp_extract_all("passage.text", F.lit(f"({WORD})")), lambda term: ~F.array_contains(everyday, term))
     terms = (
         marked.select("path", F.xxhash64("passage").alias("passage"), "passage.whole", in_passage.alias("terms"))
+        .repartition("path", "passage")  # counts, lengths and products of a passage all stay in its task
         .select("path", "passage", "whole", F.size("terms").alias("words"), F.explode("terms").alias("term"))
         .groupBy("path", "passage", "whole", "words", "term")
         .agg(F.count("*").alias("count"))

@@ -31,7 +31,7 @@ from dockyard.specs import DatasetSpec
 
 SPARK_TYPES = {
     "string": "string", "int": "int", "double": "double", "double_nan_null": "double",
-    "timestamp": "timestamp", "date": "date",
+    "timestamp": "timestamp", "date": "date", "boolean": "boolean",
 }
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: Partitions are added to the catalog in statements of so many.

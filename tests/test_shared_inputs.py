@@ -48,3 +48,8 @@ def test_inserted_keys_are_the_inserts_of_the_change_feed(spark, spec):
     for existing in (None, known):
         listed = plan.actions(existing).filter("action = 'insert'").groupBy("unit").count()
         assert sorted(map(tuple, row_ops.inserted_keys(keys, existing).collect())) == sorted(map(tuple, listed.collect()))
+
+
+def test_reorder_lines_get_their_rates_once(spark, folder):
+    scored = models.reorder_prediction(spark, folder)
+    assert scored.inputFiles() and all("/reorder-rates-" in path for path in scored.inputFiles())

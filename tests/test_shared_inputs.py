@@ -53,3 +53,9 @@ def test_inserted_keys_are_the_inserts_of_the_change_feed(spark, spec):
 def test_reorder_lines_get_their_rates_once(spark, folder):
     scored = models.reorder_prediction(spark, folder)
     assert scored.inputFiles() and all("/reorder-rates-" in path for path in scored.inputFiles())
+
+
+def test_bought_products_are_counted_once(spark):
+    bought = spark.createDataFrame([("u", "p"), ("v", "p"), ("v", "q")], "user_id string, product_id string")
+    suggested = forecasts.suggested_products(bought)
+    assert suggested.inputFiles() and all("/bought-products-" in path for path in suggested.inputFiles())

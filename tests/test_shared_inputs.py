@@ -59,3 +59,11 @@ def test_bought_products_are_counted_once(spark):
     bought = spark.createDataFrame([("u", "p"), ("v", "p"), ("v", "q")], "user_id string, product_id string")
     suggested = forecasts.suggested_products(bought)
     assert suggested.inputFiles() and all("/bought-products-" in path for path in suggested.inputFiles())
+
+
+def test_gaps_of_orders_are_found_once(spark):
+    orders = spark.createDataFrame([("1", "u", "2025-05-01"), ("2", "u", "2025-06-02")], "order_id string, user_id string, date string")
+    items = spark.createDataFrame([("1", 4.0), ("2", 9.0)], "order_id string, days_since_prior_order double")
+    gaps = models.next_order_gap_forecast_of(orders.withColumn("date", F.col("date").cast("date")), items)
+    assert all("/order-gaps-" in path for path in gaps.inputFiles())
+    assert [tuple(row) for row in gaps.collect()] == [("2", 4.0)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.operators.joins import join_small
+from dockyard.operators.joins import join_manifest
 from dockyard.operators.rows import listing_units
 from dockyard.plans.curate import gated, zone
 from dockyard.plans.loads import order_items_table, orders_table
@@ -35,7 +35,7 @@ def distinct_estimate(df: DataFrame, group_col: str, value_col: str, exact_below
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value_col), SKETCH_LG_K)).cast("double").alias("_hll")
     )
     small = sketch.filter(F.col("_hll") <= exact_below).select(group_col)
-    exact = join_small(df.select(group_col, value_col), small, group_col, "left_semi").groupBy(group_col).agg(
+    exact = join_manifest(df.select(group_col, value_col), small, group_col, "left_semi").groupBy(group_col).agg(
         F.count_distinct(value_col).cast("double").alias("_exact")
     )
     return sketch.join(exact, group_col, "left").select(
@@ -113,7 +113,7 @@ def approx_distinct_keys_per_file(spark: SparkSession, folder: str) -> DataFrame
     frames = []
     for s in ALL_SPECS:
         units = listing_units(g, s).select("file_id")
-        rows = join_small(z.rows(s), units, "file_id", "left_semi").select("file_id", F.col(s.key).alias("_key"))
+        rows = join_manifest(z.rows(s), units, "file_id", "left_semi").select("file_id", F.col(s.key).alias("_key"))
         counts = units.join(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")), "file_id", "left")
         est = distinct_estimate(rows, "file_id", "_key")
         frames.append(counts.join(est, "file_id", "left").select(

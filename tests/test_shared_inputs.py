@@ -67,3 +67,10 @@ def test_gaps_of_orders_are_found_once(spark):
     gaps = models.next_order_gap_forecast_of(orders.withColumn("date", F.col("date").cast("date")), items)
     assert all("/order-gaps-" in path for path in gaps.inputFiles())
     assert [tuple(row) for row in gaps.collect()] == [("2", 4.0)]
+
+
+def test_distinct_keys_per_file_never_sort_the_rows_by_file(spark, nothing_small):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "file_id bigint, key string")
+    found = estimates.distinct_estimate(rows, "file_id", "key")
+    assert "LeftSemi, BuildRight" in _plan(found)
+    assert {r["file_id"]: r["estimate"] for r in found.collect()} == {1: 2.0, 2: 1.0}

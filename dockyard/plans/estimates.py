@@ -16,6 +16,7 @@ from dockyard.operators.joins import join_manifest
 from dockyard.operators.rows import listing_units
 from dockyard.plans.curate import gated, zone
 from dockyard.plans.loads import order_items_table, orders_table
+from dockyard.session import stored_once
 from dockyard.specs import ALL_SPECS
 
 SKETCH_LG_K = 16
@@ -74,12 +75,11 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_products_of(items: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Products on at least ``share`` of all lines with a product, with their line counts.
 
-    Counted with one map-side-combined aggregation; only per-product totals
-    (one row per product) are shuffled.
+    Counted once, with a map-side-combined aggregation; only per-product totals
+    (one row per product) are shuffled and kept.
     """
-    per_product = items.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("_lines")
-    )
+    per_product = stored_once(items.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_lines")), "product-lines")
     # N is one number; it is computed first and applied as a literal.
     n = per_product.agg(F.sum("_lines")).first()[0] or 0
     return per_product.filter(F.col("_lines") >= F.lit(share * n)).select(
@@ -90,7 +90,7 @@ def heavy_products_of(items: DataFrame, share: float = HEAVY_SHARE) -> DataFrame
 
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products making up at least one percent of all order lines."""
-    return heavy_products_of(order_items_table(spark, folder))
+    return heavy_products_of(order_items_table(spark, folder, "product_id"))
 
 
 def sample_of(df: DataFrame, key: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:

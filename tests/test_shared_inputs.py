@@ -74,3 +74,9 @@ def test_distinct_keys_per_file_never_sort_the_rows_by_file(spark, nothing_small
     found = estimates.distinct_estimate(rows, "file_id", "key")
     assert "LeftSemi, BuildRight" in _plan(found)
     assert {r["file_id"]: r["estimate"] for r in found.collect()} == {1: 2.0, 2: 1.0}
+
+
+def test_lines_per_product_are_counted_once(spark):
+    bought = spark.createDataFrame([("u", "p"), ("v", "p"), ("v", "q")], "user_id string, product_id string")
+    totals = estimates.heavy_products_of(bought, share=0.5)
+    assert totals.inputFiles() and all("/product-lines-" in path for path in totals.inputFiles())

@@ -14,10 +14,10 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ from dockyard.session import new_work_folder, ship_package
 IDS_PER_BLOCK = 1 << 18
 #: A Python worker remembers so many words with their ids, up to this length, and then starts anew.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
+#: New words are encoded in texts of so many, with a mark between them that has a token of its own.
+WORDS_PER_TEXT, MARK = 500, "\x00"
 
 BLOCKS = "file int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, checksum bigint, content binary"
 DOCUMENTS = "doc_id bigint, start bigint, ids binary"
@@ -47,23 +49,50 @@ class WordEncoder:
         #: Bytes of an id: the smallest unsigned type that holds the vocabulary.
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        #: The mark's id; without a single one, each word is encoded alone.
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, most of them encoded together, which saves much of the work for each text."""
+        together = [] if self.mark is None else [word for word in words if MARK not in word]
+        alone = words if self.mark is None else [word for word in words if MARK in word]
+        for word, coded in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, dtype=f"<u{self.width}").tobytes()
+        parts = [together[start : start + WORDS_PER_TEXT] for start in range(0, len(together), WORDS_PER_TEXT)]
+        texts = [f" {MARK} ".join([*part, ""]) for part in parts]
+        for part, coded in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(coded.ids, dtype=f"<u{self.width}")
+            ends = (np.flatnonzero(ids == self.mark) * self.width).tolist()
+            content = ids.tobytes()
+            starts = [0, *(end + self.width for end in ends)]
+            self.known.update(zip(part, (content[start:end] for start, end in zip(starts, ends)), strict=True))
 
     def encode(self, texts: Iterable[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned integers of `width` bytes."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        lines = pc.replace_substring(pa.array([text or "" for text in texts], pa.large_string()), "\n", " ")
+        split = pc.split_pattern(lines, " ")
+        words = split.flatten().dictionary_encode()
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set().union(*split).difference(self.known))
-        coded = [word.ids for word in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(coded), dtype=f"<u{self.width}").tobytes()
-        ends = [0, *accumulate(len(word) * self.width for word in coded)]
-        self.known.update(zip(new, (ids[start:end] for start, end in zip(ends, ends[1:]))))
-        last = end_id.to_bytes(self.width, "little")
-        encoded = [b"".join([*map(self.known.__getitem__, words), last]) for words in split]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.known]
+        self.learn(new)
+        # The ids of all distinct words and the end id lie in one array, from which each text takes its words' pieces.
+        pieces = [*map(self.known.__getitem__, distinct), end_id.to_bytes(self.width, "little")]
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.width
+        starts = np.cumsum(lengths) - lengths
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        order = np.insert(words.indices.to_numpy(), ends, len(distinct))
+        size = lengths[order]
+        behind = np.cumsum(size)
+        places = np.repeat(starts[order] - behind + size, size) + np.arange(behind[-1] if len(behind) else 0)
+        ids = np.frombuffer(b"".join(pieces), f"<u{self.width}")[places]
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del self.known[word]
-        return encoded
+        stops = [0, *behind[ends + np.arange(len(ends))].tolist()]
+        return [ids[start:stop].tobytes() for start, stop in zip(stops, stops[1:])]
 
 
 @cache

@@ -101,3 +101,16 @@ def test_daily_totals_catch_up_after_a_stop_between_merge_and_refresh(spark, sto
     daily_totals.refresh_daily_totals(store)
     expected = daily_order_totals_of(store.read(ORDERS)).select(*daily_totals.SUMMARY_COLUMNS)
     assert sorted(daily_totals.daily_totals(spark, store.root).collect()) == sorted(expected.collect())
+
+
+def test_rows_of_a_new_table_are_computed_once(spark, store):
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(amount):
+        computed.add(1)
+        return amount
+
+    rows = orders(spark, ("a", "2025-03-01", 1.0), ("b", "2025-03-02", 2.0), ("c", None, 3.0))
+    fresh = TableStore(spark, f"{store.root}-new")
+    fresh.merge(rows.withColumn("total_amount", F.udf(noted, "double")("total_amount")), ORDERS)
+    assert computed.value == fresh.read(ORDERS).count() == 3

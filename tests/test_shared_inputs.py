@@ -80,3 +80,11 @@ def test_lines_per_product_are_counted_once(spark):
     bought = spark.createDataFrame([("u", "p"), ("v", "p"), ("v", "q")], "user_id string, product_id string")
     totals = estimates.heavy_products_of(bought, share=0.5)
     assert totals.inputFiles() and all("/product-lines-" in path for path in totals.inputFiles())
+
+
+def test_rows_are_sorted_only_in_the_task_of_their_key(spark, folder):
+    plan = listing_plan(zone(spark, folder), ORDER_ITEMS)
+    table = plan.table(few_copies=True)
+    before_exchange = _plan(table).split("Exchange hashpartitioning(record_key")[1]
+    assert "Sort" not in before_exchange.split("FileScan")[0]
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, plan.table().collect()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -70,3 +71,19 @@ def test_no_documents(spark):
     folder = new_work_folder(spark, "token-files-test")
     write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), folder)
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_new_words_are_encoded_together():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    encoder, tokenizer, encoded = WordEncoder(path), Tokenizer.from_file(path), []
+
+    def noted(texts, **options):
+        encoded.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=noted)
+    # Made-up texts; the last holds the character that separates words when they are encoded together.
+    texts = ["Some words, and some more words", "", None, "é ́e\tΣς 12 ½", "a\x00b \x00"]
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert [np.frombuffer(ids, f"<u{encoder.width}").tolist() for ids in encoder.encode(texts, 2)] == expected
+    assert len(encoded) == 3  # one joint text, and two words with that character

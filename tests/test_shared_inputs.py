@@ -88,3 +88,16 @@ def test_rows_are_sorted_only_in_the_task_of_their_key(spark, folder):
     before_exchange = _plan(table).split("Exchange hashpartitioning(record_key")[1]
     assert "Sort" not in before_exchange.split("FileScan")[0]
     assert sorted(map(repr, table.collect())) == sorted(map(repr, plan.table().collect()))
+
+
+def test_all_counts_of_a_load_share_one_pass_over_the_keys(spark, folder):
+    plan = listing_plan(zone(spark, folder), ORDER_ITEMS)
+    keys = row_ops.keys_per_unit(plan.bound, ORDER_ITEMS)
+    counts = row_ops.unit_counts(plan.units, keys, ORDER_ITEMS)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only once the plan has run
+    try:
+        shown = _plan(counts.join(row_ops.inserted_keys(keys, None, plan.units), "unit"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert shown.count("/order_item_rows.parquet") == 1
+    assert sorted(counts.drop("most_copies").collect()) == sorted(plan.counts().drop("most_copies").collect())

@@ -93,6 +93,20 @@ def test_a_failing_file_does_not_stop_the_others(spark, landing, named):
     assert sorted(some.read(ORDERS).collect(), key=repr) == sorted(others.read(ORDERS).collect(), key=repr)
 
 
+def test_rejects_are_not_found_again_after_a_failure(spark, landing, monkeypatch):
+    z, units = landing
+    broken, written, write = units.orderBy("unit_order").first()["unit"], [], TableStore.write_rejects
+    monkeypatch.setattr(TableStore, "write_rejects", lambda *given: (written.append(1), write(*given)))
+
+    def fail(part):
+        if part.filter(F.col("unit") == broken).count():
+            raise stored.FailedUnits({broken: "unreadable"})
+
+    store = TableStore(spark, tempfile.mkdtemp())
+    counts = stored.load_isolated(store, z, ORDERS, units, fail)
+    assert counts.filter("error is null").count() == units.count() - 1 and len(written) == 1
+
+
 def test_too_many_failures_stop_the_load(spark, landing):
     z, units = landing
 
@@ -120,3 +134,29 @@ def test_failed_files_load_on_the_next_run_and_once(spark, landing):
     assert tried == [(1, "failed"), (2, "loaded")]
     assert ingest.attempts(store).groupBy("file_id").count().filter("count > 1").count() == 1
     assert store.read_rejects(ORDERS).count() == rejects
+
+
+def tasks_that_wrote(folder):
+    """The numbers of the tasks that wrote the data files below a folder."""
+    return {name.split("-")[1] for _, _, names in os.walk(folder) for name in names if name.startswith("part-")}
+
+
+def test_many_small_files_are_shared_out_among_tasks(spark):
+    """The rejected rows and objects are made up."""
+    store, files = TableStore(spark, tempfile.mkdtemp()), spark.range(40)
+    store.write_rejects(files.selectExpr("id as file_id", "0 as sheet_index", "1 as row_no", "'{\"n\":1}' as record"), ORDERS)
+    assert store.read_rejects(ORDERS).count() == 40 and len(tasks_that_wrote(store.reject_path(ORDERS))) > 1
+    store.remove_rejects(ORDERS, F.lit(True))
+    assert store.read_rejects(ORDERS).count() == 0 and len(tasks_that_wrote(store.reject_path(ORDERS))) > 1
+
+
+def test_moves_are_shared_out_among_tasks(spark):
+    """The objects are made up."""
+    root, journal = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for number in range(40):
+        put(root, f"raw/{number}", "text", 0)
+    plan = spark.range(40).select(
+        F.col("id").alias("file_id"), F.lit("bucket").alias("bucket"), F.concat(F.lit("raw/"), "id").alias("object_key"),
+        F.lit(START).alias("landed_at"), F.lit("loaded").alias("reason"), F.concat(F.lit("archived/raw/"), "id").alias("destination"))
+    assert move_objects(plan, root, journal, run="one").filter("moved").count() == 40
+    assert len(tasks_that_wrote(f"{journal}/run=one/done")) > 1

@@ -10,7 +10,9 @@ decode in parallel, and one document in it from the checkpoint before it.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -22,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dockyard.llm.entropy import Coded, decode, encode, frequency_table, scaled
 from dockyard.llm.scratch import stored
@@ -34,6 +37,10 @@ IDS_PER_BLOCK = 1 << 18
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 1_000_000, 40
 #: New words are encoded in texts of so many, with a mark between them that has a token of its own.
 WORDS_PER_TEXT, MARK = 500, "\x00"
+#: How a vocabulary may say that it cuts words into pieces, and the same cut for lower-case Latin-1 text.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTERS, _NUMBERS = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
+LATIN_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\t-\r \x85\xa0{_LETTERS}{_NUMBERS}]+")
 
 BLOCKS = "file int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, checksum bigint, content binary"
 DOCUMENTS = "doc_id bigint, start bigint, ids binary"
@@ -52,9 +59,45 @@ class WordEncoder:
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         #: The mark's id; without a single one, each word is encoded alone.
         self.mark = mark[0] if len(mark) == 1 else None
+        self.model = self.tokenizer.model
+        #: Finds what keeps a word from being cut here: letters beyond Latin-1, the mark and the vocabulary's special tokens.
+        self.whole = re.compile("|".join(["[^\x01-\xff]", *(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())]))
+        self.cuts = self._cuts_latin_pieces(path)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_names = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(1, 256)}
+
+    @staticmethod
+    def _cuts_latin_pieces(path: str) -> bool:
+        """Whether the vocabulary lower-cases words, cuts them as LATIN_PIECES does and encodes the pieces' bytes."""
+        with open(path, encoding="utf-8") as file:
+            config = json.load(file)
+        steps = [(config.get(name) or {}).get(parts, []) for name, parts in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        return [[step["type"] for step in part] for part in steps] == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]] and (
+            steps[1][0]["pattern"].get("Regex") == PIECES)
+
+    def piece(self, piece: str) -> bytes:
+        """The ids of a piece, which are remembered like those of a word."""
+        ids = self.known.get(piece)
+        if ids is None:
+            ids = b"".join([token.id.to_bytes(self.width, "little") for token in self.model.tokenize(piece.translate(self.byte_names))])
+            if len(piece) <= REMEMBERED_LENGTH:
+                self.known[piece] = ids
+        return ids
 
     def learn(self, words: list[str]) -> None:
-        """Remember the ids of new words, most of them encoded together, which saves much of the work for each text."""
+        """Remember the ids of new words.
+
+        Latin words are put together from their pieces, which many words share.  Most others are encoded
+        together, which saves much of the work for each text.
+        """
+        if self.cuts:
+            rest = []
+            for word in words:
+                if self.whole.search(word):
+                    rest.append(word)
+                else:
+                    self.known[word] = b"".join(map(self.piece, LATIN_PIECES.findall(word.lower())))
+            words = rest
         together = [] if self.mark is None else [word for word in words if MARK not in word]
         alone = words if self.mark is None else [word for word in words if MARK in word]
         for word, coded in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):

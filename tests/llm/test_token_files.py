@@ -87,3 +87,22 @@ def test_new_words_are_encoded_together():
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
     assert [np.frombuffer(ids, f"<u{encoder.width}").tolist() for ids in encoder.encode(texts, 2)] == expected
     assert len(encoded) == 3  # one joint text, and two words with that character
+
+
+def test_latin_words_share_their_pieces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    encoder, tokenizer, pieces = WordEncoder(path), Tokenizer.from_file(path), []
+    model = encoder.model
+
+    def noted(piece):
+        pieces.append(piece)
+        return model.tokenize(piece)
+
+    encoder.model = SimpleNamespace(tokenize=noted)
+    ids = np.frombuffer(encoder.encode(["Word word, (WORD) word's word."], 2)[0], f"<u{encoder.width}").tolist()
+    assert ids == [*tokenizer.encode("Word word, (WORD) word's word.", add_special_tokens=False).ids, 2]
+    assert sorted(pieces) == ["'s", "(", ")", ",", ".", "word"]
+    # Every Latin-1 character, at either end of a word and beside a letter, a digit and an apostrophe.
+    for code in range(256):
+        text = " ".join(f"{chr(code)}{other} {other}{chr(code)}" for other in "aÉ7'½ß-")
+        assert np.frombuffer(encoder.encode([text], 2)[0], f"<u{encoder.width}").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]

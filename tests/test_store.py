@@ -56,6 +56,16 @@ def test_replay_changes_nothing_and_repeats_no_reject(spark, odd):
     assert st.read_rejects(ORDERS).count() == first_rejects
 
 
+def test_loading_one_file_reads_only_its_rows(spark, odd, monkeypatch):
+    z = zone(spark, odd)
+    units = row_ops.listing_units(gated(z), ORDERS)
+    file_id = units.agg(F.min("file_id")).first()[0]
+    read, bind = [], row_ops.bind_rows
+    monkeypatch.setattr(row_ops, "bind_rows", lambda rows, *rest: read.append(rows) or bind(rows, *rest))
+    stored.load(_store(spark), z, ORDERS, units.filter(F.col("file_id") == file_id))
+    assert {row["file_id"] for rows in read for row in rows.select("file_id").distinct().collect()} == {file_id}
+
+
 def test_rejects_on_disk_match_reject_log(spark, odd):
     z = zone(spark, odd)
     g = gated(z)
